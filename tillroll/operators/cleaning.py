@@ -77,6 +77,26 @@ def flag_corrections(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- peer fills
 
 
+def peer_donors(source: DataFrame, key: str, targets: list[str]) -> DataFrame:
+    """Per non-NULL key: the smallest non-NULL value of each target column (a map-side combined aggregate)."""
+    return (
+        source.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(*[F.min(target).alias(f"_donor_{target}") for target in targets])
+    )
+
+
+def fill_with_donors(lines: DataFrame, key: str, donors: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    """Fill NULL target columns from a donor table keyed by `key` (see `peer_donors`), else the default."""
+    filled = lines.join(donors, on=key, how="left")
+    return filled.select(
+        *[
+            F.coalesce(F.col(c), F.col(f"_donor_{c}"), defaults[c]).alias(c) if c in defaults else F.col(c)
+            for c in lines.columns
+        ]
+    )
+
+
 def fill_from_peers(
     lines: DataFrame,
     key: str,
@@ -92,18 +112,7 @@ def fill_from_peers(
     are unchanged, and non-NULL values never change.
     """
     source = lines if donors_from is None else donors_from
-    donors = (
-        source.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(*[F.min(target).alias(f"_donor_{target}") for target in defaults])
-    )
-    filled = lines.join(donors, on=key, how="left")
-    return filled.select(
-        *[
-            F.coalesce(F.col(c), F.col(f"_donor_{c}"), defaults[c]).alias(c) if c in defaults else F.col(c)
-            for c in lines.columns
-        ]
-    )
+    return fill_with_donors(lines, key, peer_donors(source, key, list(defaults)), defaults)
 
 
 def fill_customer_id(lines: DataFrame, donors_from: DataFrame | None = None) -> DataFrame:
@@ -284,6 +293,81 @@ def fill_invoice_no_without_fanout(lines: DataFrame, lookup_from: DataFrame | No
 # ---------------------------------------------------------------- the whole stage
 
 
+def _country_donors(marked: DataFrame, invoice_donors: DataFrame) -> DataFrame:
+    """(CustomerID after the customer fill, Country) pairs, without joining the lines.
+
+    Lines that have a customer keep it. Lines without one take their invoice's
+    donor customer or -1; their countries are first reduced to the smallest per
+    invoice number, so only one row per invoice meets the invoice donors.
+    """
+    known = marked.filter(F.col("CustomerID").isNotNull()).select("CustomerID", "Country")
+    unknown = (
+        marked.filter(F.col("CustomerID").isNull())
+        .groupBy("InvoiceNo")
+        .agg(F.min("Country").alias("Country"))
+        .join(invoice_donors.select("InvoiceNo", "_donor_CustomerID"), "InvoiceNo", "left")
+        .select(
+            F.coalesce(F.col("_donor_CustomerID"), F.lit(ANONYMOUS_CUSTOMER)).alias("CustomerID"),
+            "Country",
+        )
+    )
+    return known.unionByName(unknown)
+
+
+def _description_donors(marked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(StockCode, Description) pairs of the repaired lines, derived from the typed lines and the catalogue.
+
+    Product lines keep their pair; recoded note lines carry their new code with
+    the catalogue's description (those reading 'came coded as' carry none).
+    """
+    products = marked.filter(~F.col("_is_problem")).select("StockCode", "Description")
+    recoded = (
+        marked.filter(F.col("_is_problem") & ~F.lower("Description").contains(CAME_CODED_AS))
+        .select("_code")
+        .distinct()
+        .join(catalogue, F.col("_code") == F.col("_catalogue_code"))
+        .select(F.col("_catalogue_code").alias("StockCode"), F.col("_catalogue_description").alias("Description"))
+    )
+    return products.unionByName(recoded)
+
+
+def _with_recoding(marked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Attach each note line's catalogue entry (matched on its digits) in side columns.
+
+    Only note lines carry a join key; product lines carry NULL, which matches
+    nothing. The catalogue holds one row per stock code, so the join never
+    repeats a line.
+    """
+    key = F.when(F.col("_is_problem"), F.col("_code"))
+    return marked.join(catalogue, key == catalogue["_catalogue_code"], "left")
+
+
+def _survives(keep_null: bool) -> Column:
+    """Product lines, and note lines that name a catalogue code; NULL descriptions only if kept."""
+    survives = ~F.col("_is_problem") | F.col("_catalogue_code").isNotNull()
+    if keep_null:
+        survives = survives | F.col("Description").isNull()
+    return F.coalesce(survives, F.lit(False))
+
+
+def _apply_recoding(lines: DataFrame, columns: list[str], keep_null: bool) -> DataFrame:
+    """Drop lines that do not survive the repair and move recoded values into StockCode and Description."""
+    recoded = F.col("_is_problem") & F.col("_catalogue_code").isNotNull()
+    new_description = F.when(F.lower("Description").contains(CAME_CODED_AS), F.lit(None).cast("string")).otherwise(
+        F.col("_catalogue_description")
+    )
+    return lines.filter(_survives(keep_null)).select(
+        *[
+            F.when(recoded, F.col("_catalogue_code")).otherwise(F.col(c)).alias(c)
+            if c == "StockCode"
+            else F.when(recoded, new_description).otherwise(F.col(c)).alias(c)
+            if c == "Description"
+            else F.col(c)
+            for c in columns
+        ]
+    )
+
+
 def clean_transactions(
     raw: DataFrame,
     terms: DataFrame,
@@ -293,37 +377,58 @@ def clean_transactions(
 ) -> DataFrame:
     """Raw lines to cleaned lines: every cleaning step, in order.
 
-    The plan is equal to chaining the steps one by one, but donor tables are
-    built from the earliest frame whose key and value columns already hold their
-    final values: invoice donors (customer and time) and price donors come from
-    the typed scan, the catalogue too, so each is a cheap column-pruned scan
-    plus a partial aggregate. Customer and time, both keyed by invoice number,
-    share one join. The options select the corrections of the documented
-    behaviour: no invoice fan-out, whole-word note matching, keeping NULL
-    descriptions for filling.
+    The result equals chaining the steps one by one. The plan differs in where
+    donor tables come from: each is built from column-pruned scans of the
+    typed lines with partial aggregates, because the columns a donor reads keep
+    their typed values until its own step. Only the main chain shuffles whole
+    lines, once per fill key (invoice, customer, description, stock code, time
+    and customer), and the note test runs once per line. Customer and time, both
+    keyed by invoice number, share one join. Product lines never meet the
+    catalogue; only note lines are joined to it.
+
+    The options select the corrections of the documented behaviour: no invoice
+    fan-out, whole-word note matching, keeping NULL descriptions for filling.
     """
     typed = flag_special_codes(cast_types(raw))
+    d = F.col("Description")
+    marked = typed.withColumns(
+        {"_is_problem": problem_flag(d, terms, whole_words), "_code": ascii_digits(d)}
+    )
+    catalogue = description_catalogue(marked, F.col("_is_problem"))
+    # The repair depends only on typed columns, so its catalogue match is made
+    # first and carried along; the fills before it never read the side columns,
+    # and the price fill still sees the raw description it is keyed by.
+    matched = _with_recoding(marked, catalogue)
+    invoice_donors = peer_donors(marked, "InvoiceNo", ["CustomerID", "InvoiceDate"])
     # Customer and invoice time are both filled by invoice number. Country, which
     # is filled in between, neither reads nor changes them, so one join serves both.
-    by_invoice = fill_from_peers(
-        typed,
+    by_invoice = fill_with_donors(
+        matched,
         "InvoiceNo",
+        invoice_donors,
         {"CustomerID": F.lit(ANONYMOUS_CUSTOMER), "InvoiceDate": utc_timestamp(UNKNOWN_TIME)},
     )
-    with_country = fill_country(by_invoice)
-    priced = fill_unit_price(with_country, donors_from=typed)
-    repaired = repair_descriptions(
-        priced,
-        terms,
-        catalogue_from=typed,
-        whole_words=whole_words,
-        keep_null_descriptions=keep_null_descriptions,
+    with_country = fill_from_peers(
+        by_invoice,
+        "CustomerID",
+        {"Country": F.lit(UNKNOWN_TEXT)},
+        donors_from=_country_donors(marked, invoice_donors),
+    )
+    priced = fill_from_peers(with_country, "Description", {"UnitPrice": F.lit(UNKNOWN_PRICE)}, donors_from=marked)
+    repaired = _apply_recoding(priced, FLAGGED_COLUMNS, keep_null_descriptions)
+    described = fill_from_peers(
+        repaired,
+        "StockCode",
+        {"Description": F.lit(UNKNOWN_TEXT)},
+        donors_from=_description_donors(marked, catalogue),
     )
-    described = fill_description(repaired)
-    # The lookup reads only invoice number, time and customer, which the
-    # description fill leaves alone, so it is built from the repaired lines.
+    # The lookup needs only invoice number, time and customer of the lines that
+    # survive the repair; those are final right after the invoice join, which is
+    # already partitioned by invoice number, so the lookup aggregate adds no
+    # shuffle of its own.
+    lookup_from = by_invoice.filter(_survives(keep_null_descriptions)).select("InvoiceNo", "InvoiceDate", "CustomerID")
     if fanout:
-        numbered = fill_invoice_no(described, lookup_from=repaired)
+        numbered = fill_invoice_no(described, lookup_from=lookup_from)
     else:
-        numbered = fill_invoice_no_without_fanout(described, lookup_from=repaired)
+        numbered = fill_invoice_no_without_fanout(described, lookup_from=lookup_from)
     return flag_corrections(numbered).select(*CLEAN_COLUMNS)

@@ -91,9 +91,15 @@ def rfm_quartiles(metrics: DataFrame, quantiles: Sequence[float] = RFM_QUANTILES
     return approx_quantiles(metrics, METRICS, quantiles)
 
 
-def _cut(cuts: DataFrame, metric: str, q: float) -> Column:
-    picked = F.max(F.when((F.col("metric") == metric) & (F.col("q") == F.lit(float(q))), F.col("cut")))
-    return cuts.agg(picked).scalar()
+def cut_points(cuts: DataFrame, quantiles: Sequence[float] = RFM_QUANTILES) -> Column:
+    """All cut points as one struct-valued scalar subquery (fields '<metric>_<i>'), evaluated once."""
+    fields = [
+        F.max(F.when((F.col("metric") == m) & (F.col("q") == F.lit(float(q))), F.col("cut"))).alias(f"{m}_{i}")
+        for m in METRICS
+        for i, q in enumerate(quantiles)
+    ]
+    row = cuts.agg(*fields)
+    return row.select(F.struct(*row.columns)).scalar()
 
 
 def _tier(value: Column, cuts: list[Column], reverse: bool) -> Column:
@@ -109,7 +115,8 @@ def rfm_tiers(metrics: DataFrame, cuts: DataFrame, quantiles: Sequence[float] =
 
     A NULL metric falls through every comparison to the last tier.
     """
-    per_metric = {m: [_cut(cuts, m, q) for q in quantiles] for m in METRICS}
+    points = cut_points(cuts, quantiles)
+    per_metric = {m: [points[f"{m}_{i}"] for i in range(len(quantiles))] for m in METRICS}
     return metrics.select(
         *METRIC_COLUMNS,
         _tier(F.col("recency"), per_metric["recency"], reverse=True).alias("R_tier"),

@@ -32,6 +32,7 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(JOB_SETTINGS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
     for key, value in settings.items():
