@@ -2,7 +2,7 @@
 
 from tillroll.functions.money import exact_sum, money
 from tillroll.functions.parsing import parse_decimal_double, parse_invoice_time, parse_truncated_int
-from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any_term, substring_pattern, whole_word_pattern
+from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any_term, read_terms, whole_word_pattern
 
 __all__ = [
     "all_ascii_digits",
@@ -13,6 +13,6 @@ __all__ = [
     "parse_decimal_double",
     "parse_invoice_time",
     "parse_truncated_int",
-    "substring_pattern",
+    "read_terms",
     "whole_word_pattern",
 ]

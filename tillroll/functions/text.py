@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A vocabulary of note words is a small parameter table; reading more rows
+# than this means the wrong table was given.
+MAX_TERMS = 10_000
+
 
 def all_ascii_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
@@ -16,39 +23,48 @@ def ascii_digits(c: Column) -> Column:
     return F.coalesce(F.regexp_replace(c, "[^0-9]", ""), F.lit(""))
 
 
-_WORD_CHAR = r"[\p{L}\p{Nd}]"
+def read_terms(terms: DataFrame, column: str = "term") -> list[str]:
+    """The distinct non-NULL terms of a vocabulary table, sorted; fails rather than truncate a large table."""
+    rows = terms.select(column).filter(F.col(column).isNotNull()).distinct().limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"vocabulary table holds more than {MAX_TERMS} terms")
+    return sorted(r[0] for r in rows)
+
 
+def contains_any_term(text: Column, terms: list[str]) -> Column:
+    """True when `text` contains any of `terms` as a substring.
 
-def _quoted(t: Column) -> Column:
-    """The term as a literal inside a Java regular expression."""
-    return F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    One substring test per term, OR-ed: each is a generated byte search in the
+    JVM, faster than a regular-expression alternation and far faster than a
+    lambda over an array.
+    """
+    if not terms:
+        return F.lit(False)
+    return functools.reduce(lambda a, b: a | b, [text.contains(t) for t in terms])
 
 
-def substring_pattern(terms: DataFrame, column: str = "term") -> Column:
-    """One regular expression matching any term as a substring, built once as a scalar subquery.
+def _word_char(ch: str) -> bool:
+    category = unicodedata.category(ch)
+    return category.startswith("L") or category == "Nd"
 
-    The alternation of quoted literals is compiled once and reused for every
-    row, so the test stays a single JVM expression per line.
-    """
-    return terms.agg(F.concat_ws("|", F.collect_list(_quoted(F.col(column))))).scalar()
 
+def _java_quote(term: str) -> str:
+    return "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
-def contains_any_term(text: Column, pattern: Column) -> Column:
-    """True when `text` contains a match of `pattern` (see `substring_pattern`)."""
-    return F.rlike(text, pattern)
+
+_WORD_CHAR = r"[\p{L}\p{Nd}]"
 
 
-def whole_word_pattern(terms: DataFrame, column: str = "term") -> Column:
-    """One regular expression matching any term as a whole word or phrase.
+def whole_word_pattern(terms: list[str]) -> str:
+    """One Java regular expression matching any term as a whole word or phrase.
 
     A term edge that is a letter or digit must not touch another letter or digit;
     edges that are punctuation (such as '?') match anywhere. Terms are quoted
-    literally. The pattern is built once, as a scalar subquery, so every row
-    reuses a single compiled expression.
+    literally. The pattern is a literal, so Spark compiles it once.
     """
-    t = F.col(column)
-    quoted = _quoted(t)
-    before = F.when(t.rlike("^" + _WORD_CHAR), F.lit("(?<!" + _WORD_CHAR + ")")).otherwise(F.lit(""))
-    after = F.when(t.rlike(_WORD_CHAR + "$"), F.lit("(?!" + _WORD_CHAR + ")")).otherwise(F.lit(""))
-    piece = F.concat(before, quoted, after)
-    return terms.agg(F.concat_ws("|", F.collect_list(piece))).scalar()
+    pieces = []
+    for term in terms:
+        before = f"(?<!{_WORD_CHAR})" if term and _word_char(term[0]) else ""
+        after = f"(?!{_WORD_CHAR})" if term and _word_char(term[-1]) else ""
+        pieces.append(before + _java_quote(term) + after)
+    return "|".join(pieces) if pieces else "(?!)"

@@ -31,8 +31,9 @@ from tillroll.config import (
     UNKNOWN_TIME,
 )
 from tillroll.functions.parsing import parse_decimal_double, parse_invoice_time, parse_truncated_int
-from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any_term, substring_pattern, whole_word_pattern
+from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any_term, read_terms, whole_word_pattern
 from tillroll.functions.times import utc_timestamp
+from tillroll.operators.partitioning import spread
 from tillroll.schema import TYPED_LINES
 
 TYPED_COLUMNS = [f.name for f in TYPED_LINES.fields]
@@ -148,17 +149,29 @@ def problem_flag(description: Column, terms: DataFrame, whole_words: bool = Fals
 
     A description is a note when its lower-case form contains a term of the
     vocabulary table (inside words too, unless `whole_words`), and a bare number
-    when it is only ASCII digits.
+    when it is only ASCII digits. The vocabulary is a small parameter table and
+    is read once, when the plan is built, so the test is a literal expression.
+    `description` should be a column reference: its lower-case form is used by
+    every term test.
     """
     lowered = F.lower(description)
-    pattern = whole_word_pattern(terms) if whole_words else substring_pattern(terms)
-    noted = contains_any_term(lowered, pattern)
-    return F.when(description.isNotNull(), all_ascii_digits(description) | noted)
+    words = read_terms(terms)
+    noted = lowered.rlike(whole_word_pattern(words)) if whole_words else contains_any_term(lowered, words)
+    return all_ascii_digits(description) | noted
+
+
+def with_problem_flag(lines: DataFrame, terms: DataFrame, whole_words: bool = False, name: str = "is_problem") -> DataFrame:
+    """Add the problem flag, computing the lower-case description once per line for all term tests."""
+    lowered = lines.withColumn("_lower_description", F.lower("Description"))
+    words = read_terms(terms)
+    low = F.col("_lower_description")
+    noted = low.rlike(whole_word_pattern(words)) if whole_words else contains_any_term(low, words)
+    return lowered.withColumn(name, all_ascii_digits(F.col("Description")) | noted).drop("_lower_description")
 
 
 def classify_descriptions(lines: DataFrame, terms: DataFrame, whole_words: bool = False) -> DataFrame:
     """Add is_problem (see `problem_flag`)."""
-    return lines.withColumn("is_problem", problem_flag(F.col("Description"), terms, whole_words))
+    return with_problem_flag(lines, terms, whole_words)
 
 
 def extract_stock_code(lines: DataFrame) -> DataFrame:
@@ -202,9 +215,9 @@ def repair_descriptions(
     """
     columns = lines.columns
     d = F.col("Description")
-    flagged = lines.withColumn("_is_problem", problem_flag(d, terms, whole_words))
-    source = flagged if catalogue_from is None else catalogue_from
-    catalogue = description_catalogue(source, problem_flag(d, terms, whole_words))
+    flagged = with_problem_flag(lines, terms, whole_words, "_is_problem")
+    source = flagged if catalogue_from is None else with_problem_flag(catalogue_from, terms, whole_words, "_is_problem")
+    catalogue = description_catalogue(source, F.col("_is_problem"))
 
     keep = ~F.col("_is_problem")
     if keep_null_descriptions:
@@ -314,19 +327,38 @@ def _country_donors(marked: DataFrame, invoice_donors: DataFrame) -> DataFrame:
     return known.unionByName(unknown)
 
 
-def _description_donors(marked: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """(StockCode, Description) pairs of the repaired lines, derived from the typed lines and the catalogue.
+def _description_pairs(typed: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
+    """Distinct (StockCode, Description) pairs with the note flag and digits of the description.
+
+    Both depend on the description alone, so they are computed on the
+    distinct spellings, a catalogue-sized table, rather than on every line.
+    """
+    pairs = typed.select("StockCode", "Description").distinct()
+    return with_problem_flag(pairs, terms, whole_words, "_is_problem").withColumn(
+        "_code", ascii_digits(F.col("Description"))
+    )
+
+
+def _description_donors(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(StockCode, Description) donor pairs of the repaired lines, from the distinct pairs and the catalogue.
 
     Product lines keep their pair; recoded note lines carry their new code with
-    the catalogue's description (those reading 'came coded as' carry none).
+    the catalogue's description of that code (those reading 'came coded as'
+    carry none). The note flag is used only inside aggregates, so Catalyst
+    cannot push a filter on it below the distinct pairs onto the lines.
     """
-    products = marked.filter(~F.col("_is_problem")).select("StockCode", "Description")
-    recoded = (
-        marked.filter(F.col("_is_problem") & ~F.lower("Description").contains(CAME_CODED_AS))
+    products = pairs.groupBy("StockCode").agg(
+        F.min(F.when(~F.col("_is_problem"), F.col("Description"))).alias("Description")
+    )
+    recoding = F.col("_is_problem") & ~F.lower("Description").contains(CAME_CODED_AS)
+    codes = (
+        pairs.groupBy("_code")
+        .agg(F.bool_or(recoding).alias("_recodes"))
+        .filter(F.col("_recodes"))
         .select("_code")
-        .distinct()
-        .join(catalogue, F.col("_code") == F.col("_catalogue_code"))
-        .select(F.col("_catalogue_code").alias("StockCode"), F.col("_catalogue_description").alias("Description"))
+    )
+    recoded = codes.join(catalogue, F.col("_code") == F.col("_catalogue_code")).select(
+        F.col("_catalogue_code").alias("StockCode"), F.col("_catalogue_description").alias("Description")
     )
     return products.unionByName(recoded)
 
@@ -391,14 +423,14 @@ def clean_transactions(
     """
     typed = flag_special_codes(cast_types(raw))
     d = F.col("Description")
-    marked = typed.withColumns(
-        {"_is_problem": problem_flag(d, terms, whole_words), "_code": ascii_digits(d)}
-    )
-    catalogue = description_catalogue(marked, F.col("_is_problem"))
+    marked = with_problem_flag(typed, terms, whole_words, "_is_problem")
+    marked = marked.withColumn("_code", F.when(F.col("_is_problem"), ascii_digits(d)))
+    pairs = _description_pairs(typed, terms, whole_words)
+    catalogue = description_catalogue(pairs, F.col("_is_problem"))
     # The repair depends only on typed columns, so its catalogue match is made
     # first and carried along; the fills before it never read the side columns,
     # and the price fill still sees the raw description it is keyed by.
-    matched = _with_recoding(marked, catalogue)
+    matched = _with_recoding(spread(marked), catalogue)
     invoice_donors = peer_donors(marked, "InvoiceNo", ["CustomerID", "InvoiceDate"])
     # Customer and invoice time are both filled by invoice number. Country, which
     # is filled in between, neither reads nor changes them, so one join serves both.
@@ -420,7 +452,7 @@ def clean_transactions(
         repaired,
         "StockCode",
         {"Description": F.lit(UNKNOWN_TEXT)},
-        donors_from=_description_donors(marked, catalogue),
+        donors_from=_description_donors(pairs, catalogue),
     )
     # The lookup needs only invoice number, time and customer of the lines that
     # survive the repair; those are final right after the invoice join, which is

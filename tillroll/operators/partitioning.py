@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame that has fewer partitions than the session has cores, round-robin.
+
+    A table stored as a few large row groups is read by as many tasks as it has
+    row groups, and broadcast joins keep that partitioning, so a long chain of
+    row-level work would run on those few cores. A large table has far more
+    input splits than cores and is returned unchanged. Only the planned
+    partition count is consulted; nothing is executed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -37,6 +37,7 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", options: di
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned-lines table with its declared schema."""
     return read_table(spark, path, CLEANED_LINES)
 
 
