@@ -196,38 +196,62 @@ def sales_region(sales_fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- one-to-one pairing
 
 _ORDER = ["InvoiceDate", "InvoiceNo", "Quantity", "UnitPrice", "Description", "SalesTime"]
+ROUND_ONE = ["CustomerID", "StockCode", "Country", "amount"]
+ROUND_TWO = ["StockCode", "amount"]
 
 
-def _numbered(side: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
+def _keyed_sides(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    sales, returns = _sides(staged)
+    return (
+        sales.withColumn("s_amount", F.col("s_SalesAmount")),
+        returns.withColumn("r_amount", F.abs(F.col("r_SalesAmount"))),
+    )
+
+
+def _number(side: DataFrame, prefix: str, keys: list[str], name: str) -> DataFrame:
+    """Number the lines 1, 2, ... within each key group by time, invoice and the remaining columns."""
     order = [F.col(f"{prefix}_{c}").asc_nulls_first() for c in _ORDER + STAGED_COLUMNS]
-    order.append(F.col(f"{prefix}_line_id"))
     w = Window.partitionBy(*[F.col(f"{prefix}_{k}") for k in keys]).orderBy(*order)
-    return side.withColumn(f"{prefix}_rn", F.row_number().over(w))
+    return side.withColumn(name, F.row_number().over(w))
 
 
-def _pair_round(sales: DataFrame, returns: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Pair the i-th sale with the i-th return inside each key group; return (pairs, sales left, returns left).
+def _pair_round(sales: DataFrame, returns: DataFrame, keys: list[str], tag: str) -> tuple[DataFrame, DataFrame]:
+    """Number both sides within each key group; the i-th sale pairs with the i-th return.
 
-    Only sales in groups that hold a return are numbered, so lines that can
-    never pair are not sorted.
+    A line is paired exactly when its number does not exceed the other side's
+    count in its group, so each side learns its leftovers from a per-group
+    count instead of an anti-join. Lines with a NULL key never pair and
+    sales in groups without returns are not numbered.
     """
-    def key_cols(prefix: str) -> list[Column]:
-        return [F.col(f"{prefix}_{k}") for k in keys]
-
-    valid_r = returns.filter(F.col("r_amount").isNotNull())
-    for k in keys:
-        valid_r = valid_r.filter(F.col(f"r_{k}").isNotNull())
-    group_keys = valid_r.select(*[F.col(f"r_{k}").alias(f"s_{k}") for k in keys]).distinct()
-    candidates = sales.join(group_keys, [f"s_{k}" for k in keys], "left_semi")
-    s_num = _numbered(candidates, "s", keys)
-    r_num = _numbered(valid_r, "r", keys)
-    cond = F.col("s_rn") == F.col("r_rn")
-    for k in keys:
-        cond = cond & (F.col(f"s_{k}") == F.col(f"r_{k}"))
-    pairs = s_num.join(r_num, cond, "inner").drop("s_rn", "r_rn")
-    sales_left = sales.join(pairs.select("s_line_id"), "s_line_id", "left_anti")
-    returns_left = returns.join(pairs.select("r_line_id"), "r_line_id", "left_anti")
-    return pairs, sales_left, returns_left
+    s_keys = [f"s_{k}" for k in keys]
+    r_keys = [f"r_{k}" for k in keys]
+    r_valid = F.lit(True)
+    for k in r_keys:
+        r_valid = r_valid & F.col(k).isNotNull()
+    r_counts = returns.filter(r_valid).groupBy(*r_keys).agg(F.count(F.lit(1)).alias(f"r_n{tag}"))
+    s_counts = sales.groupBy(*s_keys).agg(F.count(F.lit(1)).alias(f"s_n{tag}"))
+    s_joined = sales.join(r_counts.select(*[F.col(r).alias(s) for r, s in zip(r_keys, s_keys)], f"r_n{tag}"), s_keys, "left")
+    r_joined = returns.join(s_counts.select(*[F.col(s).alias(r) for s, r in zip(s_keys, r_keys)], f"s_n{tag}"), r_keys, "left")
+    s_candidates = _number(s_joined.filter(F.col(f"r_n{tag}").isNotNull()), "s", keys, f"s_rn{tag}")
+    r_candidates = _number(r_joined.filter(F.col(f"s_n{tag}").isNotNull()), "r", keys, f"r_rn{tag}")
+    s_out = s_candidates.unionByName(
+        s_joined.filter(F.col(f"r_n{tag}").isNull()).withColumn(f"s_rn{tag}", F.lit(None).cast("int"))
+    ).withColumn(f"s_paired{tag}", F.coalesce(F.col(f"s_rn{tag}") <= F.col(f"r_n{tag}"), F.lit(False)))
+    r_out = r_candidates.unionByName(
+        r_joined.filter(F.col(f"s_n{tag}").isNull()).withColumn(f"r_rn{tag}", F.lit(None).cast("int"))
+    ).withColumn(f"r_paired{tag}", F.coalesce(F.col(f"r_rn{tag}") <= F.col(f"s_n{tag}"), F.lit(False)))
+    return s_out, r_out
+
+
+def _rounds(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales and returns with their pairing: round one on customer, code, country and amount, round two on code and amount."""
+    sales, returns = _keyed_sides(staged)
+    s1, r1 = _pair_round(sales, returns, ROUND_ONE, "1")
+    s_left, r_left = s1.filter(~F.col("s_paired1")), r1.filter(~F.col("r_paired1"))
+    s2, r2 = _pair_round(s_left, r_left, ROUND_TWO, "2")
+    sales_out = s1.filter(F.col("s_paired1")).unionByName(s2, allowMissingColumns=True)
+    returns_out = r1.filter(F.col("r_paired1")).unionByName(r2, allowMissingColumns=True)
+    return sales_out, returns_out
 
 
 def match_returns_one_to_one(staged: DataFrame) -> DataFrame:
@@ -239,39 +263,46 @@ def match_returns_one_to_one(staged: DataFrame) -> DataFrame:
     Leftover sales are 'valid_sale'; a leftover return is 'orphan_return' when
     the customer never bought the code, else 'unmatched_return'.
     """
-    sales, returns = _numbered_sides(staged)
-
-    first, sales_left, returns_left = _pair_round(sales, returns, ["CustomerID", "StockCode", "Country", "amount"])
-    second, sales_rest, returns_rest = _pair_round(sales_left, returns_left, ["StockCode", "amount"])
-
-    bought = staged.filter(~F.col("IsCorrection")).select(
-        F.col("CustomerID").alias("b_customer"), F.col("StockCode").alias("b_code")
-    ).distinct()
+    sales, returns = _rounds(staged)
+    first = sales.filter(F.col("s_paired1")).join(
+        returns.filter(F.col("r_paired1")),
+        [F.col(f"s_{k}") == F.col(f"r_{k}") for k in ROUND_ONE] + [F.col("s_rn1") == F.col("r_rn1")],
+    )
+    second = sales.filter(F.col("s_paired2")).join(
+        returns.filter(F.col("r_paired2")),
+        [F.col(f"s_{k}") == F.col(f"r_{k}") for k in ROUND_TWO] + [F.col("s_rn2") == F.col("r_rn2")],
+    )
+    typed = [(f.name, f.dataType.simpleString()) for f in staged.schema.fields if f.name in STAGED_COLUMNS]
+    empty_r = [F.lit(None).cast(t).alias(f"r_{c}") for c, t in typed]
+    empty_s = [F.lit(None).cast(t).alias(f"s_{c}") for c, t in typed]
+    sales_rest = sales.filter(~F.col("s_paired1") & ~F.coalesce(F.col("s_paired2"), F.lit(False)))
+    returns_rest = returns.filter(~F.col("r_paired1") & ~F.coalesce(F.col("r_paired2"), F.lit(False)))
+    bought = (
+        staged.filter(~F.col("IsCorrection"))
+        .select(F.col("CustomerID").alias("b_customer"), F.col("StockCode").alias("b_code"))
+        .distinct()
+        .withColumn("b_bought", F.lit(True))
+    )
     orphan_check = returns_rest.join(
         bought,
         (F.col("r_CustomerID") == F.col("b_customer")) & (F.col("r_StockCode") == F.col("b_code")),
         "left",
     )
-    empty_r = [F.lit(None).cast(t).alias(f"r_{c}") for c, t in _staged_types(staged)]
-    empty_s = [F.lit(None).cast(t).alias(f"s_{c}") for c, t in _staged_types(staged)]
-
     rows = (
         first.select(*_match_row(F.lit("exact_match")), F.lit("matched_return").alias("transaction_status"))
         .unionByName(
             second.select(*_match_row(F.lit("item_match")), F.lit("matched_return").alias("transaction_status"))
         )
         .unionByName(
-            sales_rest.select("s_present", *[F.col(f"s_{c}") for c, _ in _staged_types(staged)], *empty_r).select(
+            sales_rest.select(*[F.col(f"s_{c}") for c, _ in typed], *empty_r).select(
                 *_match_row(F.lit("no_match")), F.lit("valid_sale").alias("transaction_status")
             )
         )
         .unionByName(
             orphan_check.select(
-                F.when(F.col("b_customer").isNull(), F.lit("orphan_return"))
-                .otherwise(F.lit("unmatched_return"))
-                .alias("_status"),
+                F.when(F.col("b_bought"), F.lit("unmatched_return")).otherwise(F.lit("orphan_return")).alias("_status"),
                 *empty_s,
-                *[F.col(f"r_{c}") for c, _ in _staged_types(staged)],
+                *[F.col(f"r_{c}") for c, _ in typed],
             ).select(*_match_row(F.lit("no_match")), F.col("_status").alias("transaction_status"))
         )
     )
@@ -281,41 +312,17 @@ def match_returns_one_to_one(staged: DataFrame) -> DataFrame:
     )
 
 
-def _staged_types(staged: DataFrame) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in staged.schema.fields if f.name in STAGED_COLUMNS]
-
-
-def _with_line_id(side: DataFrame, prefix: str) -> DataFrame:
-    """A deterministic id per line: two independent hashes of its values and its copy number among identical lines.
+def line_grain_sales_fact(staged: DataFrame) -> DataFrame:
+    """Every staged sale line exactly once, 'matched_return' when the one-to-one pairing took it back.
 
-    Identical lines are interchangeable, so numbering the copies of one line in
-    any order gives every row its own id without depending on partitioning.
+    Whether a sale was paired follows from its numbers and the per-group
+    return counts, so no line is joined back to the pairs.
     """
-    cols = [F.col(f"{prefix}_{c}") for c in STAGED_COLUMNS]
-    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    return side.withColumn(
-        f"{prefix}_line_id",
-        F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"), copy.cast("string")),
-    )
-
-
-def _numbered_sides(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    sales, returns = _sides(staged)
-    sales = _with_line_id(sales.withColumn("s_amount", F.col("s_SalesAmount")), "s")
-    returns = _with_line_id(returns.withColumn("r_amount", F.abs(F.col("r_SalesAmount"))), "r")
-    return sales, returns
-
-
-def line_grain_sales_fact(staged: DataFrame) -> DataFrame:
-    """Every staged sale line exactly once, 'matched_return' when the one-to-one pairing took it back."""
-    sales, returns = _numbered_sides(staged)
-    first, sales_left, returns_left = _pair_round(sales, returns, ["CustomerID", "StockCode", "Country", "amount"])
-    second, _, _ = _pair_round(sales_left, returns_left, ["StockCode", "amount"])
-    paired = first.select("s_line_id").unionByName(second.select("s_line_id")).withColumn("_paired", F.lit(True))
-    marked = sales.join(paired, "s_line_id", "left")
-    status = F.when(F.col("_paired"), F.lit("matched_return")).otherwise(F.lit("valid_sale"))
-    return marked.select(
+    sales, _ = _rounds(staged)
+    paired = F.col("s_paired1") | F.coalesce(F.col("s_paired2"), F.lit(False))
+    status = F.when(paired, F.lit("matched_return")).otherwise(F.lit("valid_sale"))
+    return sales.select(
         *[F.col(f"s_{c}").alias(c) for c in SALE_LINE_COLUMNS],
-        (status == "matched_return").alias("is_return_processed"),
+        paired.alias("is_return_processed"),
         status.alias("transaction_status"),
     )
