@@ -8,6 +8,11 @@ locally, and a per-partition offset, taken from a table with one row per
 partition, turns it into the global running count. Every step is bounded by
 a partition's share of the distinct values.
 
+The partition numbers come from one range exchange that both the local
+running counts and the per-partition totals read: the two branches project
+exactly the same (metric, value, count) input, so Spark plans a single,
+reused exchange and both see the same range bounds.
+
 Approximate cuts use Spark's mergeable quantile sketch (percentile_approx),
 whose size depends only on the accuracy.
 """
