@@ -8,10 +8,11 @@ the line-grain sales fact implement what the documentation describes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import ANONYMOUS_CUSTOMER
+from tillroll.operators.sequence import running_total_within
 
 STAGED_COLUMNS = [
     "InvoiceNo",
@@ -209,10 +210,15 @@ def _keyed_sides(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _number(side: DataFrame, prefix: str, keys: list[str], name: str) -> DataFrame:
-    """Number the lines 1, 2, ... within each key group by time, invoice and the remaining columns."""
+    """Number the lines 1, 2, ... within each key group by time, invoice and the remaining columns.
+
+    Groups are numbered day by day (tillroll.operators.sequence), so a
+    best-selling item at its list price never sorts in a single task.
+    """
     order = [F.col(f"{prefix}_{c}").asc_nulls_first() for c in _ORDER + STAGED_COLUMNS]
-    w = Window.partitionBy(*[F.col(f"{prefix}_{k}") for k in keys]).orderBy(*order)
-    return side.withColumn(name, F.row_number().over(w))
+    day = F.to_date(F.col(f"{prefix}_InvoiceDate"))
+    numbered = running_total_within(side, [f"{prefix}_{k}" for k in keys], day, order, F.lit(1), name)
+    return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def _pair_round(sales: DataFrame, returns: DataFrame, keys: list[str], tag: str) -> tuple[DataFrame, DataFrame]:

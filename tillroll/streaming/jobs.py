@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +32,7 @@ from tillroll.functions.parsing import parse_invoice_time
 from tillroll.functions.times import hours_between
 from tillroll.operators.cleaning import cast_types, flag_special_codes
 from tillroll.operators.features import line_amount_of
+from tillroll.operators.sequence import previous_within, running_total_within
 from tillroll.schema import BUSINESS_COLUMNS, RAW_LINES
 from tillroll.streaming.sinks import upsert_writer
 
@@ -303,13 +304,19 @@ def sessions_from_times(times: DataFrame, gap_micros: int = SESSION_GAP_MICROS)
     """Sessions from (CustomerID, InvoiceDate, InvoiceNo, lines) rows.
 
     A new session starts where a customer's time is more than the gap after
-    the previous time; a running count of starts numbers the sessions.
+    the previous time; a running count of starts numbers the sessions. The
+    previous time and the running count are computed day by day
+    (tillroll.operators.sequence), so the wholesale customer's timeline is
+    never sorted in one task.
     """
     per_time = times.groupBy("CustomerID", "InvoiceDate").agg(F.sum("lines").alias("lines"))
-    w = Window.partitionBy("CustomerID").orderBy("InvoiceDate")
-    gap = F.unix_micros("InvoiceDate") - F.unix_micros(F.lag("InvoiceDate").over(w))
-    starts = per_time.withColumn("_start", F.when(gap.isNull() | (gap > F.lit(gap_micros)), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    day = F.to_date("InvoiceDate")
+    with_previous = previous_within(per_time, ["CustomerID"], day, "InvoiceDate", "_previous")
+    gap = F.unix_micros("InvoiceDate") - F.unix_micros("_previous")
+    starts = with_previous.withColumn(
+        "_start", F.when(F.col("_previous").isNull() | (gap > F.lit(gap_micros)), 1).otherwise(0)
+    )
+    numbered = running_total_within(starts, ["CustomerID"], day, [F.col("InvoiceDate")], F.col("_start"), "_session")
     bounds = numbered.groupBy("CustomerID", "_session").agg(
         F.min("InvoiceDate").alias("session_start"),
         F.max("InvoiceDate").alias("session_end"),
