@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import simhash
+from tillroll.llm import line_dedup, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +16,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint over three-word shingles and the group of documents within two bits."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that repeat an earlier line up to two edits, and how many went from each."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40)
