@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import line_dedup, simhash
+from tillroll.llm import line_dedup, packing, quality_rules, sharding, simhash, url_rules
+from tillroll.llm.saved import saved
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +25,42 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that repeat an earlier line up to two edits, and how many went from each."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(_table(spark, folder, "documents"), tokenizer, capacity=2048)
+
+
+PAGE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the longest rule that covers its url."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents dealt to 40 shards of nearly equal bytes."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=40)
+    nothing = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", nothing)
+
+
+def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics and whether it passes fixed limits and the rules learned from the labels."""
+    statistics = saved(quality_rules.document_statistics(_table(spark, folder, "documents")))
+    labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 0).alias("_bad"))
+    rules = quality_rules.learn_rules(statistics.join(labels, "doc_id"), F.col("_bad"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge(statistics, rules)
+    return judged.select(*counts, failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
