@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import line_dedup, packing, quality_rules, sharding, simhash, url_rules
+from tillroll.llm import decontamination, language_id, line_dedup, packing, personal_data, quality_classifier, quality_rules, sharding, simhash, url_rules
 from tillroll.llm.saved import saved
 
 
@@ -64,3 +64,36 @@ def rule_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality_rules.judge(statistics, rules)
     return judged.select(*counts, failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
+
+
+def _remainder(column: str, divisor: int):
+    """A fixed share of documents by the checksum of their id, to learn from one part and test on the other."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned from the labels of four fifths of the documents."""
+    docs, held_out = _table(spark, folder, "documents"), _remainder("doc_id", 5) == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    model = quality_classifier.fit(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the known languages of three quarters of the documents."""
+    docs, held_out = _table(spark, folder, "documents"), _remainder("doc_id", 4) == 2
+    model = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(model, F.col("text")).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.ambiguous")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a passage of a benchmark item, and where."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has emails, IP addresses, card numbers and phone numbers."""
+    found = _table(spark, folder, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("p"))
+    return found.select("doc_id", "p.*")

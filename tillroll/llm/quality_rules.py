@@ -130,8 +130,9 @@ def _labels(rows: DataFrame) -> tuple[int, int]:
 
 def _best_threshold(rows: DataFrame, cuts: dict[str, list[float]], bad: int, good: int) -> tuple[float, Condition] | None:
     """The condition with the highest information gain for rejecting, from counts per feature and bin."""
+    below = lambda f: F.filter(F.array(*map(F.lit, cuts[f])), lambda cut: cut < F.col(f).cast("double"))
     binned = [
-        F.struct(F.lit(f).alias("feature"), sum((F.col(f) > c).cast("int") for c in cuts[f]).alias("bin"))
+        F.struct(F.lit(f).alias("feature"), F.size(below(f)).alias("bin"))
         for f in FEATURES
         if cuts[f]
     ]
