@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # White space around numbers: the characters Java's \s matches.
 _SPACE = " \t\n\u000b\f\r"
 # A plain decimal number of ASCII digits with optional sign and fraction.
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _as_col(c: Column | str) -> Column:
