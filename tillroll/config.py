@@ -15,7 +15,6 @@ ANONYMOUS_CUSTOMER = -1
 UNKNOWN_TEXT = "Unknown"
 # Value written for an invoice time that cannot be recovered.
 UNKNOWN_TIME = _dt.datetime(2227, 1, 1, 0, 0, 0)
-UNKNOWN_TIME_SQL = "2227-01-01 00:00:00"
 # Value written for a missing unit price.
 UNKNOWN_PRICE = 0.0
 # Value written for an invoice number that cannot be recovered.
@@ -24,9 +23,6 @@ UNKNOWN_INVOICE = "2727272727"
 # Stock codes that are not merchandise: carriage (DOT), postage (POST), discount (D).
 SPECIAL_STOCK_CODES = ("DOT", "POST", "D")
 
-# Layout of invoice times in the raw export.
-RAW_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-
 # Description text marking a line whose stock code was keyed wrongly; its
 # description is cleared so that it is refilled from its corrected code.
 CAME_CODED_AS = "came coded as"

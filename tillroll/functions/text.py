@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A vocabulary of note words is a small parameter table; reading more rows
-# than this means the wrong table was given.
-MAX_TERMS = 10_000
-
 
 def all_ascii_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def ascii_digits(c: Column) -> Column:
@@ -24,23 +19,19 @@ def ascii_digits(c: Column) -> Column:
 
 
 def read_terms(terms: DataFrame, column: str = "term") -> list[str]:
-    """The distinct non-NULL terms of a vocabulary table, sorted; fails rather than truncate a large table."""
-    rows = terms.select(column).filter(F.col(column).isNotNull()).distinct().limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"vocabulary table holds more than {MAX_TERMS} terms")
-    return sorted(r[0] for r in rows)
+    """The distinct non-NULL terms of a vocabulary table, sorted."""
+    return sorted(r[0] for r in terms.select(column).filter(F.col(column).isNotNull()).distinct().collect())
 
 
 def contains_any_term(text: Column, terms: list[str]) -> Column:
     """True when `text` contains any of `terms` as a substring.
 
-    One substring test per term, OR-ed: each is a generated byte search in the
-    JVM, faster than a regular-expression alternation and far faster than a
-    lambda over an array.
+    One plain substring search per term over a literal list, which ends at the
+    first hit and works for a vocabulary of any size.
     """
     if not terms:
         return F.lit(False)
-    return functools.reduce(lambda a, b: a | b, [text.contains(t) for t in terms])
+    return F.when(text.isNotNull(), F.exists(F.lit(terms), lambda term: F.contains(text, term)))
 
 
 def _word_char(ch: str) -> bool:

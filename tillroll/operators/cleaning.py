@@ -33,7 +33,6 @@ from tillroll.config import (
 from tillroll.functions.parsing import parse_decimal_double, parse_invoice_time, parse_truncated_int
 from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any_term, read_terms, whole_word_pattern
 from tillroll.functions.times import utc_timestamp
-from tillroll.operators.partitioning import spread
 from tillroll.schema import TYPED_LINES
 
 TYPED_COLUMNS = [f.name for f in TYPED_LINES.fields]
@@ -144,24 +143,13 @@ def fill_description(lines: DataFrame, donors_from: DataFrame | None = None) ->
 # ---------------------------------------------------------------- descriptions
 
 
-def problem_flag(description: Column, terms: DataFrame, whole_words: bool = False) -> Column:
-    """True for a note or bare number instead of a product name; NULL for a NULL description.
+def with_problem_flag(lines: DataFrame, terms: DataFrame, whole_words: bool = False, name: str = "is_problem") -> DataFrame:
+    """Add `name`: true for a note or bare number instead of a product name, NULL for a NULL description.
 
     A description is a note when its lower-case form contains a term of the
-    vocabulary table (inside words too, unless `whole_words`), and a bare number
-    when it is only ASCII digits. The vocabulary is a small parameter table and
-    is read once, when the plan is built, so the test is a literal expression.
-    `description` should be a column reference: its lower-case form is used by
-    every term test.
+    vocabulary (inside words too, unless `whole_words`), and a bare number when
+    it is only ASCII digits. The vocabulary is read once, when the plan is built.
     """
-    lowered = F.lower(description)
-    words = read_terms(terms)
-    noted = lowered.rlike(whole_word_pattern(words)) if whole_words else contains_any_term(lowered, words)
-    return all_ascii_digits(description) | noted
-
-
-def with_problem_flag(lines: DataFrame, terms: DataFrame, whole_words: bool = False, name: str = "is_problem") -> DataFrame:
-    """Add the problem flag, computing the lower-case description once per line for all term tests."""
     lowered = lines.withColumn("_lower_description", F.lower("Description"))
     words = read_terms(terms)
     low = F.col("_lower_description")
@@ -170,7 +158,7 @@ def with_problem_flag(lines: DataFrame, terms: DataFrame, whole_words: bool = Fa
 
 
 def classify_descriptions(lines: DataFrame, terms: DataFrame, whole_words: bool = False) -> DataFrame:
-    """Add is_problem (see `problem_flag`)."""
+    """Add is_problem (see `with_problem_flag`)."""
     return with_problem_flag(lines, terms, whole_words)
 
 
@@ -430,7 +418,7 @@ def clean_transactions(
     # The repair depends only on typed columns, so its catalogue match is made
     # first and carried along; the fills before it never read the side columns,
     # and the price fill still sees the raw description it is keyed by.
-    matched = _with_recoding(spread(marked), catalogue)
+    matched = _with_recoding(marked, catalogue)
     invoice_donors = peer_donors(marked, "InvoiceNo", ["CustomerID", "InvoiceDate"])
     # Customer and invoice time are both filled by invoice number. Country, which
     # is filled in between, neither reads nor changes them, so one join serves both.
