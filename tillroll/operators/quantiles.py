@@ -2,16 +2,11 @@
 
 Exact cuts are data values: the smallest v with at least q x n values <= v.
 Spark's exact percentile aggregates keep every value of a group in one
-buffer, so they are not used. Instead the distinct values (with their
-counts) are range-partitioned, each partition's running count is computed
-locally, and a per-partition offset, taken from a table with one row per
-partition, turns it into the global running count. Every step is bounded by
-a partition's share of the distinct values.
-
-The partition numbers come from one range exchange that both the local
-running counts and the per-partition totals read: the two branches project
-exactly the same (metric, value, count) input, so Spark plans a single,
-reused exchange and both see the same range bounds.
+buffer, so they are not used. Instead the distinct values, with their counts,
+are cut into buckets of values within a few percent of each other. A bucket's
+running count is computed on its own, and the totals of lower buckets, one row
+each, make it the running count of all values. A value's bucket depends on
+nothing but the value, so every branch of a plan, and every retry, agrees on it.
 
 Approximate cuts use Spark's mergeable quantile sketch (percentile_approx),
 whose size depends only on the accuracy.
@@ -21,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import RFM_QUANTILES
@@ -32,23 +27,27 @@ def _long_format(table: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return table.select(F.explode(pairs).alias("kv")).select("kv.metric", "kv.value").filter(F.col("value").isNotNull())
 
 
+def _bucket(value: Column) -> Column:
+    """A whole number that never falls as `value` rises; about 24 for each doubling."""
+    size = F.floor(F.log2(F.abs(value) + 1) * 24)
+    return F.when(value < 0, -size).otherwise(size)
+
+
 def exact_quantiles(
     table: DataFrame,
     metrics: Sequence[str],
     quantiles: Sequence[float] = RFM_QUANTILES,
-    partitions: int | None = None,
 ) -> DataFrame:
     """(metric, q, cut): for each metric and level q, the smallest value with at least q x n values <= it.
 
     NULLs are ignored; a metric without values gives no rows.
     """
     counts = _long_format(table, metrics).groupBy("metric", "value").agg(F.count(F.lit(1)).alias("c"))
-    n_parts = partitions or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, "metric", "value").withColumn("_part", F.spark_partition_id())
+    ranged = counts.withColumn("_part", _bucket(F.col("value")))
     local_order = Window.partitionBy("_part", "metric").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("c").over(local_order))
-    # One row per (partition, metric): the partition's count and the counts of
-    # all earlier partitions of the same metric.
+    # One row per (bucket, metric): the bucket's count and the counts of all
+    # lower buckets of the same metric.
     part_totals = local.groupBy("_part", "metric").agg(F.sum("c").alias("_part_total"))
     before = Window.partitionBy("metric").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
