@@ -97,8 +97,25 @@ def test_forecast_follows_a_linear_trend(spark):
          "InvoiceDate": start + dt.timedelta(weeks=w)}
         for w in range(20)
     ]
-    forecast = analytics.demand_forecast(R.cleaned(spark, lines)).orderBy("weeks_ahead").collect()
+    # The last week counts once the data reaches its Sunday.
+    sunday = {**lines[-1], "Quantity": 0, "InvoiceDate": start + dt.timedelta(weeks=19, days=6)}
+    forecast = analytics.demand_forecast(R.cleaned(spark, [*lines, sunday])).orderBy("weeks_ahead").collect()
     assert [round(r["forecast_units"], 6) for r in forecast] == [48.0 + 2 * k for k in range(1, 9)]
+    partial = {**lines[-1], "Quantity": 1, "InvoiceDate": start + dt.timedelta(weeks=20, days=2)}
+    again = analytics.demand_forecast(R.cleaned(spark, [*lines, sunday, partial])).orderBy("weeks_ahead").collect()
+    assert again == forecast
+
+
+def test_customers_with_only_returns_get_best_sellers(spark):
+    lines = [
+        {"InvoiceNo": f"{c}{code}", "CustomerID": c, "StockCode": code, "Quantity": 5 - k}
+        for c in range(1, 9)
+        for k, code in enumerate("ABCD")
+        if (c + k) % 3
+    ]
+    lines.append({"InvoiceNo": "C1", "CustomerID": 99, "StockCode": "A", "Quantity": -1})
+    recs = analytics.product_recommendations(R.cleaned(spark, lines), top=2).filter("CustomerID = 99")
+    assert [r["StockCode"] for r in recs.orderBy("rank").collect()] == ["B", "C"]
 
 
 def test_approx_quartiles_within_rank_error(spark, folder_small):
