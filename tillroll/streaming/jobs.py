@@ -34,19 +34,19 @@ from tillroll.operators.cleaning import cast_types, flag_special_codes
 from tillroll.operators.features import line_amount_of
 from tillroll.operators.sequence import previous_within, running_total_within
 from tillroll.schema import BUSINESS_COLUMNS, RAW_LINES
-from tillroll.streaming.sinks import upsert_writer
+from tillroll.streaming.sinks import is_folder, stored_rows, upsert_writer
 
 _DAY_MICROS = 86_400 * 1_000_000
 BUCKETS = 64
 
 
 def raw_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Raw lines as a stream from a folder of Parquet files (or one named file, taken from its folder)."""
+    """Raw lines as a stream from a folder of Parquet files, whatever its name, or from one file, taken from its folder."""
     reader = spark.readStream.schema(RAW_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder = source.rstrip("/")
-    if folder.endswith(".parquet"):
+    if not is_folder(spark, folder):
         reader = reader.option("pathGlobFilter", os.path.basename(folder))
         folder = os.path.dirname(folder)
     return reader.parquet(folder)
@@ -116,8 +116,9 @@ def clean_line_columns(raw: DataFrame) -> DataFrame:
 
 def stream_clean_lines(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Type, flag and featurize arriving lines; each line lands in `out` exactly once across restarts."""
-    _start_append(clean_line_columns(raw_stream(spark, source, files_per_trigger)), out, checkpoint)
-    return spark.read.parquet(out)
+    cleaned = clean_line_columns(raw_stream(spark, source, files_per_trigger))
+    _start_append(cleaned, out, checkpoint)
+    return stored_rows(spark, out, cleaned.schema)
 
 
 def stream_late_lines(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -128,7 +129,7 @@ def stream_late_lines(spark: SparkSession, source: str, out: str, checkpoint: st
         "delay_hours", hours_between(F.col("ingested_at"), ts)
     )
     _start_append(late, out, checkpoint)
-    return spark.read.parquet(out)
+    return stored_rows(spark, out, late.schema)
 
 
 # ---------------------------------------------------------------- aggregating jobs
@@ -164,7 +165,7 @@ def stream_daily_revenue(
     )
     detail = f"{out.rstrip('/')}/by_invoice"
     _start_upsert(running, checkpoint, upsert_writer(detail, ["sale_date", "InvoiceNo"], "sale_date", _DETAIL_DAILY))
-    return daily_revenue_table(spark.read.schema(_DETAIL_DAILY).parquet(detail))
+    return daily_revenue_table(stored_rows(spark, detail, _DETAIL_DAILY))
 
 
 def daily_revenue_table(detail: DataFrame) -> DataFrame:
@@ -198,8 +199,7 @@ def stream_hourly_orders(
     detail = f"{out.rstrip('/')}/by_invoice"
     _start_upsert(running, checkpoint, upsert_writer(detail, ["window_start", "InvoiceNo"], "day", _DETAIL_HOURLY))
     return (
-        spark.read.schema(_DETAIL_HOURLY)
-        .parquet(detail)
+        stored_rows(spark, detail, _DETAIL_HOURLY)
         .groupBy("window_start")
         .agg(F.sum("lines").alias("lines"), F.count("InvoiceNo").alias("invoices"))
     )
@@ -231,7 +231,7 @@ def stream_dedup_lines(
         .withColumn("bucket", _bucket(*[F.col(c) for c in BUSINESS_COLUMNS]))
     )
     _start_upsert(first, checkpoint, upsert_writer(out, BUSINESS_COLUMNS, "bucket", _FIRST_ARRIVAL))
-    return spark.read.schema(_FIRST_ARRIVAL).parquet(out).drop("bucket")
+    return stored_rows(spark, out, _FIRST_ARRIVAL).drop("bucket")
 
 
 _CUSTOMER_TOTALS = T.StructType(
@@ -260,7 +260,7 @@ def stream_running_customer_totals(
         .withColumn("bucket", _bucket(F.col("CustomerID")))
     )
     _start_upsert(totals, checkpoint, upsert_writer(out, ["CustomerID"], "bucket", _CUSTOMER_TOTALS))
-    table = spark.read.schema(_CUSTOMER_TOTALS).parquet(out)
+    table = stored_rows(spark, out, _CUSTOMER_TOTALS)
     return table.select("CustomerID", "lines", F.col("spend").cast("double").alias("spend"), "last_invoice_time")
 
 
@@ -297,7 +297,7 @@ def stream_customer_sessions(
     )
     detail = f"{out.rstrip('/')}/by_time"
     _start_upsert(times, checkpoint, upsert_writer(detail, ["CustomerID", "InvoiceDate", "InvoiceNo"], "bucket", _CUSTOMER_TIMES))
-    return sessions_from_times(spark.read.schema(_CUSTOMER_TIMES).parquet(detail))
+    return sessions_from_times(stored_rows(spark, detail, _CUSTOMER_TIMES))
 
 
 def sessions_from_times(times: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
