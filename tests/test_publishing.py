@@ -105,3 +105,35 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, folder_small):
     report = on_folder.daily_sales(spark, folder_small)._jdf.queryExecution().executedPlan().toString()
     read = re.search(r"ReadSchema: struct<([^>]*)>", report).group(1)
     assert {f.split(":")[0] for f in read.split(",")} == {"InvoiceNo", "InvoiceDate", "Quantity", "CustomerID", "SalesAmount"}
+
+
+def test_stop_between_the_renames_is_completed(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    sinks.publish_folder(spark.range(3), path)
+    # As a job leaves it that stops after setting the old contents aside.
+    spark.range(5).write.parquet(f"{path}.staging-abc")
+    (tmp_path / "lines").rename(tmp_path / "lines.replaced-abc")
+    sinks.restore_folder(spark, path)
+    assert spark.read.parquet(path).count() == 5
+    assert sinks.publish_folder(spark.range(7), path).count() == 7
+
+
+def test_view_follows_its_source(spark, tmp_path, folder_small):
+    path = str(tmp_path / "cleaned")
+    some = spark.read.parquet(f"{folder_small}/cleaned_lines.parquet").filter("CustomerID > 0 and not isSpecialCode").limit(4)
+    some.write.parquet(path)
+    jobs.materialize_models(spark, path, str(tmp_path / "tables"))
+    assert spark.table("stg_invoices").count() == 4
+    some.write.mode("append").parquet(path)
+    assert spark.table("stg_invoices").count() == 8
+    sinks.publish_folder(some.limit(1), path)
+    assert spark.newSession().table("stg_invoices").count() == 1
+
+
+def test_tables_are_read_by_name_and_by_options(spark, folder_small):
+    raw = tables.scan_table(spark, f"{folder_small}/invoice_lines.parquet")
+    raw.limit(9).write.mode("overwrite").saveAsTable("raw_by_name")
+    assert tables.scan_table(spark, "raw_by_name", "table").columns == raw.columns
+    assert tables.scan_table(spark, "raw_by_name", "table").count() == 9
+    by_option = tables.scan_table(spark, None, options={"path": f"{folder_small}/invoice_lines.parquet"})
+    assert by_option.count() == raw.count()

@@ -80,6 +80,13 @@ def stg_invoices(cleaned: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
+def stg_invoices_query(path: str) -> str:
+    """SQL for the same lines, read from the Parquet folder of the cleaned table."""
+    source = "parquet.`" + path.replace("`", "``") + "`"
+    columns = ", ".join(STAGED_COLUMNS)
+    return f"SELECT {columns} FROM {source} WHERE CustomerID <> {ANONYMOUS_CUSTOMER} AND NOT isSpecialCode"
+
+
 def _sides(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     sales = staged.filter(~F.col("IsCorrection")).select(
         F.lit(True).alias("s_present"),
@@ -111,8 +118,8 @@ def _match_row(match_type: Column) -> list[Column]:
 def match_returns(staged: DataFrame) -> DataFrame:
     """Many-to-many pairs of sales and returns with equal customer, code, country and |amount|, plus lone lines.
 
-    Amounts compare exactly as doubles and NULLs never match. Both sides are
-    shuffled on the four keys (a full outer join cannot be broadcast).
+    Amounts compare exactly as doubles and NULLs never match. A left join and an
+    anti join, unlike one full outer join, can be split where a key is frequent.
     """
     sales, returns = _sides(staged)
     cond = (
@@ -121,19 +128,16 @@ def match_returns(staged: DataFrame) -> DataFrame:
         & (F.col("s_Country") == F.col("r_Country"))
         & (F.col("s_SalesAmount") == F.abs(F.col("r_SalesAmount")))
     )
-    joined = sales.join(returns, cond, "full_outer")
+    with_returns = sales.join(returns, cond, "left")
+    lone_returns = returns.join(sales, cond, "left_anti")
+    joined = with_returns.unionByName(lone_returns, allowMissingColumns=True)
     paired = F.col("s_present").isNotNull() & F.col("r_present").isNotNull()
     return joined.select(*_match_row(F.when(paired, F.lit("exact_match")).otherwise(F.lit("no_match"))))
 
 
 def returns_fact(matches: DataFrame) -> DataFrame:
-    """transaction_id and transaction_status for each pairing row; the first rule that holds wins."""
-    status = (
-        F.when(F.col("match_type") == "no_match", F.lit("unmatched_return"))
-        .when(F.col("original_invoice").isNull(), F.lit("orphan_return"))
-        .when(F.col("return_invoice").isNull(), F.lit("valid_sale"))
-        .otherwise(F.lit("matched_return"))
-    )
+    """transaction_id and transaction_status for each row: a pair is a matched return, every lone line is unmatched."""
+    status = F.when(F.col("match_type") == "exact_match", F.lit("matched_return")).otherwise(F.lit("unmatched_return"))
     return matches.select(
         F.coalesce("original_invoice", "return_invoice").alias("transaction_id"),
         *FACT_COLUMNS[1:10],
@@ -146,42 +150,19 @@ def fct_returns_analysis(cleaned: DataFrame) -> DataFrame:
     return returns_fact(match_returns(stg_invoices(cleaned)))
 
 
-def _processed(status: Column) -> Column:
-    return F.coalesce(status.isin("matched_return", "orphan_return"), F.lit(False))
-
-
 def clean_sales_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Sale lines joined to the returns fact by invoice, keeping facts not marked 'unmatched_return'.
 
     A sale line appears once per kept fact row of its invoice, and once with a
-    NULL status when its invoice has no fact row at all. The fact is first
-    reduced to one row per invoice holding (status, count) for its kept rows, a
-    list bounded by the number of statuses, so the join never builds a
-    lines x facts intermediate inside an invoice.
+    NULL status when its invoice has no fact row at all.
     """
-    per_status = fact.groupBy("transaction_id", "transaction_status").agg(F.count(F.lit(1)).alias("n"))
-    per_invoice = per_status.groupBy("transaction_id").agg(
-        F.collect_list(
-            F.when(
-                F.col("transaction_status") != "unmatched_return",
-                F.struct("transaction_status", "n"),
-            )
-        ).alias("kept")
-    )
-    sales = staged.filter(~F.col("IsCorrection"))
-    joined = sales.join(per_invoice, sales["InvoiceNo"] == per_invoice["transaction_id"], "left")
-    copies = F.when(
-        F.col("transaction_id").isNull(),
-        F.array(F.lit(None).cast("string")),
-    ).otherwise(
-        F.flatten(F.transform("kept", lambda k: F.array_repeat(k["transaction_status"], k["n"].cast("int"))))
-    )
-    expanded = joined.select(*[sales[c] for c in SALE_LINE_COLUMNS], F.explode(copies).alias("transaction_status"))
-    return expanded.select(
-        *SALE_LINE_COLUMNS,
-        _processed(F.col("transaction_status")).alias("is_return_processed"),
-        "transaction_status",
-    )
+    sales = staged.filter(~F.col("IsCorrection")).select(*SALE_LINE_COLUMNS)
+    same_invoice = F.col("InvoiceNo") == F.col("transaction_id")
+    kept = fact.filter(F.col("transaction_status") != "unmatched_return").select("transaction_id", "transaction_status")
+    returned = sales.join(kept, same_invoice).select(*SALE_LINE_COLUMNS, F.lit(True).alias("is_return_processed"), "transaction_status")
+    unknown = sales.join(fact.select("transaction_id"), same_invoice, "left_anti")
+    nothing = F.lit(None).cast("string").alias("transaction_status")
+    return returned.unionByName(unknown.select("*", F.lit(False).alias("is_return_processed"), nothing))
 
 
 def fct_clean_sales(cleaned: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from tillroll.operators import marts, quality, returns
 from tillroll.operators.rfm import rfm_table
 from tillroll.plans.stages import fitted_cleaning_job
 from tillroll.schema import CLEANED_COLUMNS, LOAD_RUNS
-from tillroll.sources.sinks import publish_folder, publish_view, read_parquet_files, replace_table, row_counts
-from tillroll.sources.tables import after_mark, read_runs, scan_table
+from tillroll.sources.sinks import publish_folder, publish_view, read_parquet_files, replace_table, restore_folder, row_counts
+from tillroll.sources.tables import after_mark, read_cleaned, read_runs, scan_table
 
 
 def initial_setup_job(
@@ -82,17 +82,20 @@ def reporting_models(cleaned: DataFrame, rfm: DataFrame | None = None) -> dict[s
 VIEW_MODELS = ("stg_invoices",)
 
 
-def materialize_models(cleaned: DataFrame, location_root: str, rfm: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Publish stg_invoices as a view and the eight other models as rebuilt tables.
+def materialize_models(
+    spark: SparkSession, cleaned_path: str, location_root: str, rfm: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Publish stg_invoices as a view of the cleaned table's folder and the eight other models as rebuilt tables.
 
     Tables are built from the published fact tables where a later model reads
     an earlier one (the sales fact reads the returns fact, the country table
     reads the sales fact), so each model is computed once. Returns (model,
     kind, row_count) read back from the published relations, and the relations.
     """
-    models = reporting_models(cleaned, rfm)
+    restore_folder(spark, cleaned_path)
+    models = reporting_models(read_cleaned(spark, cleaned_path), rfm)
     published: dict[str, DataFrame] = {}
-    published["stg_invoices"] = publish_view(models["stg_invoices"], "stg_invoices")
+    published["stg_invoices"] = publish_view(spark, "stg_invoices", returns.stg_invoices_query(cleaned_path))
     published["fct_returns_analysis"] = replace_table(models["fct_returns_analysis"], "fct_returns_analysis", location_root)
     clean_sales = returns.clean_sales_fact(published["stg_invoices"], published["fct_returns_analysis"])
     published["fct_clean_sales"] = replace_table(clean_sales, "fct_clean_sales", location_root)
@@ -109,12 +112,12 @@ def materialize_models(cleaned: DataFrame, location_root: str, rfm: DataFrame |
     return report, published
 
 
-def build_reporting_models(cleaned: DataFrame, location_root: str, summary_path: str) -> DataFrame:
+def build_reporting_models(spark: SparkSession, cleaned_path: str, location_root: str, summary_path: str) -> DataFrame:
     """Rebuild and publish every model, then run the declared checks and write their summary.
 
     A failing check is reported in the summary; it does not stop publishing.
     """
-    report, published = materialize_models(cleaned, location_root)
+    report, published = materialize_models(spark, cleaned_path, location_root)
     publish_folder(quality.quality_summary(published), summary_path)
     return report
 
@@ -136,6 +139,7 @@ def upsert_by_invoice(target_path: str, batch: DataFrame) -> DataFrame:
     target, so applying a batch twice equals applying it once.
     """
     spark = batch.sparkSession
+    restore_folder(spark, target_path)
     target = spark.read.parquet(target_path).select(*CLEANED_COLUMNS)
     invoices = batch.select("InvoiceNo").distinct()
     kept = target.join(invoices, target["InvoiceNo"].eqNullSafe(invoices["InvoiceNo"]), "left_anti")
@@ -159,6 +163,7 @@ def incremental_refresh(
     is appended with the largest date read (the old mark when nothing was new).
     Returns the new raw rows.
     """
+    started = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     runs = read_runs(spark, runs_path)
     mark = last_success_mark(runs)
     raw = scan_table(spark, raw_path)
@@ -167,7 +172,6 @@ def incremental_refresh(
     upsert_by_invoice(cleaned_path, cleaned)
     newest = from_epoch_micros(fresh.agg(F.unix_micros(F.max(parse_invoice_time("InvoiceDate")))).first()[0])
     high_water = newest if newest is not None else mark
-    started = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     next_id = runs.agg(F.max("run_id")).first()[0]
     run = spark.range(1).select(
         F.lit((next_id or 0) + 1).cast("bigint").alias("run_id"),

@@ -76,7 +76,8 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_models(spark: SparkSession, folder: str) -> DataFrame:
-    report, _ = jobs.materialize_models(cleaned_lines(spark, folder), f"{run_dir(spark, 'models')}/tables")
+    use_utc(spark)
+    report, _ = jobs.materialize_models(spark, _path(folder, "cleaned_lines"), f"{run_dir(spark, 'models')}/tables")
     return report
 
 
@@ -393,7 +394,8 @@ def load_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_reporting_models(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "reporting")
-    return jobs.build_reporting_models(cleaned_lines(spark, folder), f"{work}/tables", f"{work}/checks")
+    use_utc(spark)
+    return jobs.build_reporting_models(spark, _path(folder, "cleaned_lines"), f"{work}/tables", f"{work}/checks")
 
 
 # ---------------------------------------------------------------- streams

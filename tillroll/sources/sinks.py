@@ -38,15 +38,36 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hadoop_path, jvm
 
 
+def restore_folder(spark: SparkSession, path: str) -> None:
+    """Finish a replacement of the folder at `path` that stopped after the old contents were set aside.
+
+    Jobs call this before they read a published folder. The new contents were
+    complete by then, so they take the published name.
+    """
+    fs, target, jvm = _fs_and_path(spark, path.rstrip("/"))
+    if fs.exists(target) or not fs.exists(target.getParent()):
+        return
+    beside = {f.getPath().getName(): f for f in fs.listStatus(target.getParent())}
+    aside = f"{target.getName()}.replaced-"
+    runs = sorted((f.getModificationTime(), name.removeprefix(aside)) for name, f in beside.items() if name.startswith(aside))
+    for _, run in reversed(runs):
+        staged = beside.get(f"{target.getName()}.staging-{run}")
+        if staged is not None:
+            if not fs.rename(staged.getPath(), target):
+                raise RuntimeError(f"could not restore {path}")
+            return
+
+
 def publish_folder(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder at `path` with `df` as one switch, and read it back.
+    """Replace the Parquet folder at `path` with `df`, and read it back.
 
     The data goes to a sibling staging folder first. When it is complete, the
     old folder is renamed aside (kept as `<path>.replaced-<run>`) and the
-    staging folder renamed to `path`. Readers see the old contents or the new
-    ones, never a partial write.
+    staging folder renamed to `path`. Readers never see a partial write. After
+    a stop between the two renames `restore_folder` completes the switch.
     """
     spark = df.sparkSession
+    restore_folder(spark, path)
     run = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{run}"
     df.write.mode("errorifexists").parquet(staging)
@@ -82,10 +103,17 @@ def replace_table(df: DataFrame, name: str, location_root: str) -> DataFrame:
     return spark.table(name)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register `df` as a view: it is evaluated on every read, so it follows its source table."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace the catalog view `name` as a SQL query, in place of any earlier relation of that name.
+
+    Other sessions of the catalog see the view, and each read plans the query
+    anew, so it follows its source.
+    """
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:

@@ -15,23 +15,32 @@ from tillroll.schema import CLEANED_LINES, LOAD_RUNS, PROBLEM_TERMS, RAW_LINES
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     schema: T.StructType | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read a stored table in any Spark format, with a declared schema when one is given.
 
+    Formats that find their data by options alone, such as a warehouse
+    connector's table or query, take None as path. With the format `table`,
+    `path` is the name of a catalog table.
+
     With a declared schema a missing column reads as NULL and an extra stored
     column is ignored; nothing is inferred from the data.
     """
+    if fmt == "table":
+        table = spark.table(path)
+        stored = set(table.columns)
+        of = lambda f: F.col(f.name) if f.name in stored else F.lit(None).cast(f.dataType).alias(f.name)
+        return table if schema is None else table.select(*map(of, schema.fields))
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(path) if path is not None else reader.load()
 
 
-def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+def scan_table(spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """The whole raw invoice-line table: eight string columns as stored, plus ingested_at."""
     return read_table(spark, path, RAW_LINES, fmt, options)
 
