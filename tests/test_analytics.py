@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests import rows as R
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators import analytics, returns, rfm
 from tillroll.plans import on_folder
 
@@ -131,3 +132,12 @@ def test_approx_quartiles_within_rank_error(spark, folder_small):
         assert below + 1 - 0.01 * n <= target <= at_most + 0.01 * n
 
 
+
+
+def test_exact_quartiles_do_not_depend_on_exchange_reuse(spark):
+    values = spark.range(400_000).selectExpr("cast((id * 7919) % 400000 - 1000 as double) / 4 as v")
+    want = {0.25: (99_999 - 1000) / 4, 0.5: (199_999 - 1000) / 4, 0.75: (299_999 - 1000) / 4}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        assert {r["q"]: r["cut"] for r in exact_quantiles(values, ["v"], [0.25, 0.5, 0.75]).collect()} == want
+    spark.conf.unset("spark.sql.exchange.reuse")

@@ -71,3 +71,14 @@ def test_restart_gives_one_pass_result(spark, arrival_files, name):
     con.execute(f"CREATE VIEW invoice_lines AS SELECT * FROM read_parquet('{inbox}/*.parquet')")
     extra, missing = compare(result, con, sql)
     assert not extra and not missing, (list(extra)[:2], list(missing)[:2])
+
+
+def test_folder_named_like_a_file_and_empty_folder(spark, folder_small, tmp_path):
+    source = str(tmp_path / "invoice_lines.parquet")
+    raw = spark.read.parquet(f"{folder_small}/invoice_lines.parquet").limit(300)
+    raw.repartition(3).write.parquet(source)
+    assert streams.stream_clean_lines(spark, source, str(tmp_path / "out"), str(tmp_path / "state")).count() == 300
+    (tmp_path / "none").mkdir()
+    for job in (streams.stream_late_lines, streams.stream_running_customer_totals):
+        name = job.__name__
+        assert job(spark, str(tmp_path / "none"), str(tmp_path / name), str(tmp_path / f"{name}-state")).count() == 0

@@ -34,12 +34,6 @@ def _delay_micros(raw: DataFrame):
     return parsed, F.unix_micros("ingested_at") - F.unix_micros(parsed)
 
 
-def late_lines(raw: DataFrame) -> DataFrame:
-    """Rows that arrived more than 24 hours after their (parseable) invoice time, with the delay in hours."""
-    parsed, delay = _delay_micros(raw)
-    return raw.filter(delay > F.lit(_DAY_MICROS)).withColumn("delay_hours", hours_between(F.col("ingested_at"), parsed))
-
-
 def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Per UTC arrival day: lines, late lines, undated lines and the largest delay in hours."""
     parsed, delay = _delay_micros(raw)
