@@ -68,6 +68,22 @@ def test_removed_lines_equal_all_pairs_comparison(spark):
     assert near == sum(r.n_near_repeats for r in got.values()) > 20
 
 
+def test_many_edited_copies_of_one_line(spark):
+    random.seed(5)
+    base = "".join(random.choice("abcdefghij ") for _ in range(60))
+    lines = []
+    for _ in range(240):
+        at = random.randrange(60)
+        word = "".join(random.choice("klmnopqrstuv") for _ in range(random.choice([1, 4])))
+        lines.append(base[:at] + word + base[at:])
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40).collect()}
+    different = {line: i for i, line in reversed(list(enumerate(lines)))}
+    expected = {i: sum(j < i and abs(len(x) - len(line)) <= 2 and distance(x, line) <= 2 for x, j in different.items()) for line, i in different.items()}
+    assert {i: got[i] for i in expected} == expected
+    assert sum(expected.values()) > 100
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "same"), (None, "same"), (1, "same"), (2, "same")], "doc_id long, text string")
     rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()

@@ -7,6 +7,11 @@ line registers its segments, every line looks up the substrings that could
 equal a segment of a line of its own length or up to k shorter, and only lines
 that meet this way are compared.
 
+A segment that many different lines share, as in a large group of edited
+copies, would bring together many lines that are too far apart. Lines that meet
+at such a segment first compare two machine words of letter and letter-pair
+parities, of which an edit changes only a few.
+
 Everything here is a DataFrame expression; documents are only shuffled by
 their id, lines as hashes.
 """
@@ -18,6 +23,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.expressions import let
 from tillroll.llm.saved import saved
+from tillroll.session import run_dir
+
+# A segment counts as common from about two dozen different lines on: they then set more than this many of 64 bits.
+COMMON_BITS = 20
 
 
 def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
@@ -55,6 +64,26 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def _bit(number: Column) -> Column:
+    """A machine word with one bit set, chosen by `number`."""
+    return F.get(F.array(*[F.lit(1 << k if k < 63 else -(1 << 63)) for k in range(64)]), F.pmod(number, F.lit(64)).cast("int"))
+
+
+def _parities(line: Column) -> Column:
+    """Fields `one` and `two`: for 64 classes of letters and of letter pairs, whether the line has an odd number of them.
+
+    An edit removes and adds at most one letter and two pairs, so it changes at most two and four bits.
+    """
+    none = F.struct(F.lit(0).cast("long").alias("one"), F.lit(0).cast("long").alias("two"), F.lit("").alias("last"))
+
+    def further(state: Column, letter: Column) -> Column:
+        one = state["one"].bitwiseXOR(_bit(F.xxhash64(letter)))
+        two = state["two"].bitwiseXOR(_bit(F.xxhash64(state["last"], letter)))
+        return F.struct(one.alias("one"), two.alias("two"), letter.alias("last"))
+
+    return F.aggregate(F.split(line, ""), none, further)
+
+
 def common_start(a: Column, b: Column) -> Column:
     """How many characters two strings have in common from their start, by halving steps."""
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(31))])
@@ -132,6 +161,15 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(places, "_id").select("_id", F.inline(found))
 
 
+def _common_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """The keys of segments that many different lines share, as a table whose size Spark knows when it plans joins."""
+    keys = F.explode(_registered(F.col("line"), F.length("line"), edits)).alias("key")
+    found = lines.select(keys, _bit(F.xxhash64("line")).alias("bit")).groupBy("key").agg(F.bit_or("bit").alias("bits"))
+    folder = run_dir(lines.sparkSession, "common-segments")
+    found.where(F.bit_count("bits") > COMMON_BITS).select("key").write.parquet(folder)
+    return lines.sparkSession.read.parquet(folder)
+
+
 def line_decisions(
     docs: DataFrame, edits: int = 2, min_chars: int = 40, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -151,20 +189,32 @@ def line_decisions(
     seen = lines.select("_id").distinct().join(firsts.groupBy("first._id").agg(F.collect_list("first.at").alias("at")), "_id", "left")
     seen = saved(seen.select("_id", F.coalesce("at", F.array().cast("array<int>")).alias("at")))
 
-    fresh = _lines_at(texts, seen).withColumn("size", F.length("line")).where(F.col("size") >= min_chars)
-    line, size, place = F.col("line"), F.col("size"), F.struct("_id", "at")
-    index = fresh.select(F.explode(_registered(line, size, edits)).alias("key"), place.alias("a"))
+    line, size, place = F.col("line"), F.length("line"), F.struct("_id", "at")
+    common = _common_segments(lines.where(size >= min_chars), edits)
+    fresh = _lines_at(texts, seen).where(size >= min_chars)
+    index = fresh.select(F.explode(_registered(line, size, edits)).alias("key"), place.alias("a")).join(common, "key", "left_anti")
+    # A common segment stands in the index once, without a line, and so only finds out who shares it.
+    index = index.unionByName(common, allowMissingColumns=True)
     probe = fresh.select(F.explode(_looked_up(line, size, edits)).alias("key"), place.alias("b"))
-    met = index.join(probe, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    met = saved(met.distinct())
-
-    def side(name: str) -> DataFrame:
-        places = met.select(f"{name}.*").distinct().groupBy("_id").agg(F.collect_list("at").alias("at"))
-        return _lines_at(texts, places).select(F.struct("_id", "at").alias(name), F.col("line").alias(f"line_{name}"))
-
-    pairs = met.join(side("a"), "a").join(side("b"), "b")
+    met = index.join(probe, "key").where("a is null or a <> b")
+    shared = F.when(F.col("a").isNull(), F.col("key")).alias("shared")
+    met = saved(met.select(shared, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    def with_line(rows: DataFrame, name: str) -> DataFrame:
+        places = rows.select(f"{name}.*").distinct().groupBy("_id").agg(F.collect_list("at").alias("at"))
+        found = _lines_at(texts, places).select(F.struct("_id", "at").alias(name), F.col("line").alias(f"line_{name}"))
+        return rows.join(found, name)
+
+    pairs = with_line(with_line(met.where("shared is null").drop("shared"), "a"), "b")
+    sharing = with_line(met.where("shared is not null").select("shared", "b"), "b").withColumn("bits_b", _parities(F.col("line_b")))
+    registered = F.array_contains(_registered(F.col("line_b"), F.length("line_b"), edits), F.col("shared"))
+    owners = sharing.where(registered).select("shared", *[F.col(f"{c}b").alias(f"{c}a") for c in ("", "line_", "bits_")])
+    changed = lambda c: F.bit_count(F.col(f"bits_a.{c}").bitwiseXOR(F.col(f"bits_b.{c}")))
+    alike = (F.col("a") != F.col("b")) & (changed("one") <= 2 * edits) & (changed("two") <= 4 * edits)
+    pairs = pairs.unionByName(owners.join(sharing, "shared").where(alike).select("a", "b", "line_a", "line_b"))
     ends = without_common_ends(F.col("line_a"), F.col("line_b"))
-    close = pairs.where(let(ends, lambda rest: within_edits(rest["x"], rest["y"], edits))).select("a", "b").distinct()
+    close = pairs.where(let(ends, lambda rest: within_edits(rest["x"], rest["y"], edits)))
+    close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     near = close.groupBy("b._id").agg(F.collect_set("b.at").alias("near_repeats"), F.count(F.lit(1)).alias("links"))
     return seen.withColumnRenamed("at", "first_seen").join(near, "_id", "left")
 
