@@ -163,7 +163,7 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _common_segments(lines: DataFrame, edits: int) -> DataFrame:
     """The keys of segments that many different lines share, as a table whose size Spark knows when it plans joins."""
-    keys = F.explode(_registered(F.col("line"), F.length("line"), edits)).alias("key")
+    keys = F.explode(_registered(F.col("line"), F.col("size"), edits)).alias("key")
     found = lines.select(keys, _bit(F.xxhash64("line")).alias("bit")).groupBy("key").agg(F.bit_or("bit").alias("bits"))
     folder = run_dir(lines.sparkSession, "common-segments")
     found.where(F.bit_count("bits") > COMMON_BITS).select("key").write.parquet(folder)
@@ -189,9 +189,10 @@ def line_decisions(
     seen = lines.select("_id").distinct().join(firsts.groupBy("first._id").agg(F.collect_list("first.at").alias("at")), "_id", "left")
     seen = saved(seen.select("_id", F.coalesce("at", F.array().cast("array<int>")).alias("at")))
 
-    line, size, place = F.col("line"), F.length("line"), F.struct("_id", "at")
-    common = _common_segments(lines.where(size >= min_chars), edits)
-    fresh = _lines_at(texts, seen).where(size >= min_chars)
+    line, size, place = F.col("line"), F.col("size"), F.struct("_id", "at")
+    long_lines = lambda rows: rows.withColumn("size", F.length("line")).where(size >= min_chars)
+    common = _common_segments(long_lines(lines), edits)
+    fresh = long_lines(_lines_at(texts, seen))
     index = fresh.select(F.explode(_registered(line, size, edits)).alias("key"), place.alias("a")).join(common, "key", "left_anti")
     # A common segment stands in the index once, without a line, and so only finds out who shares it.
     index = index.unionByName(common, allowMissingColumns=True)
