@@ -20,6 +20,7 @@ from tillroll.operators import raw_reports_sql
 from tillroll.schema import RAW_LINES
 from tillroll.streaming import jobs as streams
 from tillroll.streaming import jobs_sql
+from tillroll.streaming.sinks import upsert_writer
 
 PARTS = 6
 
@@ -82,3 +83,19 @@ def test_folder_named_like_a_file_and_empty_folder(spark, folder_small, tmp_path
     for job in (streams.stream_late_lines, streams.stream_running_customer_totals):
         name = job.__name__
         assert job(spark, str(tmp_path / "none"), str(tmp_path / name), str(tmp_path / f"{name}-state")).count() == 0
+
+
+def test_repeated_batch_restores_partitions_lost_by_a_stop(spark, tmp_path):
+    out, state = tmp_path / "totals", tmp_path / "state"
+    frame = lambda rows: spark.createDataFrame(rows, "key int, total int, bucket int")
+    schema = frame([]).schema
+    write = upsert_writer(str(out), ["key"], "bucket", schema, str(state))
+    write(frame([(1, 10, 0), (2, 20, 0), (3, 30, 1)]), 0)
+    # As a stop in the middle of batch 1 leaves it: merged completely, but the stored partition is gone.
+    frame([(1, 11, 0), (2, 20, 0)]).write.partitionBy("bucket").parquet(f"{state}_merged/1-abc")
+    (out / "bucket=0").rename(tmp_path / "lost")
+    write(frame([(1, 11, 0)]), 1)
+    rows = lambda: {tuple(r) for r in spark.read.schema(schema).parquet(str(out)).collect()}
+    assert rows() == {(1, 11, 0), (2, 20, 0), (3, 30, 1)}
+    write(frame([(3, 31, 1), (4, 40, 1)]), 2)
+    assert rows() == {(1, 11, 0), (2, 20, 0), (3, 31, 1), (4, 40, 1)}

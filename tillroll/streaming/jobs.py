@@ -38,6 +38,8 @@ from tillroll.streaming.sinks import is_folder, stored_rows, upsert_writer
 
 _DAY_MICROS = 86_400 * 1_000_000
 BUCKETS = 64
+# A first run over a long history takes it in micro-batches of at most this many bytes of files.
+BATCH_BYTES = 128 << 30
 
 
 def raw_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -45,6 +47,8 @@ def raw_stream(spark: SparkSession, source: str, files_per_trigger: int | None =
     reader = spark.readStream.schema(RAW_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     folder = source.rstrip("/")
     if not is_folder(spark, folder):
         reader = reader.option("pathGlobFilter", os.path.basename(folder))
@@ -164,7 +168,7 @@ def stream_daily_revenue(
         F.count(F.lit(1)).alias("lines"), exact_sum("_amount").alias("revenue")
     )
     detail = f"{out.rstrip('/')}/by_invoice"
-    _start_upsert(running, checkpoint, upsert_writer(detail, ["sale_date", "InvoiceNo"], "sale_date", _DETAIL_DAILY))
+    _start_upsert(running, checkpoint, upsert_writer(detail, ["sale_date", "InvoiceNo"], "sale_date", _DETAIL_DAILY, checkpoint))
     return daily_revenue_table(stored_rows(spark, detail, _DETAIL_DAILY))
 
 
@@ -197,7 +201,7 @@ def stream_hourly_orders(
         .withColumn("day", F.to_date("window_start"))
     )
     detail = f"{out.rstrip('/')}/by_invoice"
-    _start_upsert(running, checkpoint, upsert_writer(detail, ["window_start", "InvoiceNo"], "day", _DETAIL_HOURLY))
+    _start_upsert(running, checkpoint, upsert_writer(detail, ["window_start", "InvoiceNo"], "day", _DETAIL_HOURLY, checkpoint))
     return (
         stored_rows(spark, detail, _DETAIL_HOURLY)
         .groupBy("window_start")
@@ -230,7 +234,7 @@ def stream_dedup_lines(
         .agg(F.min("ingested_at").alias("ingested_at"))
         .withColumn("bucket", _bucket(*[F.col(c) for c in BUSINESS_COLUMNS]))
     )
-    _start_upsert(first, checkpoint, upsert_writer(out, BUSINESS_COLUMNS, "bucket", _FIRST_ARRIVAL))
+    _start_upsert(first, checkpoint, upsert_writer(out, BUSINESS_COLUMNS, "bucket", _FIRST_ARRIVAL, checkpoint))
     return stored_rows(spark, out, _FIRST_ARRIVAL).drop("bucket")
 
 
@@ -259,7 +263,7 @@ def stream_running_customer_totals(
         )
         .withColumn("bucket", _bucket(F.col("CustomerID")))
     )
-    _start_upsert(totals, checkpoint, upsert_writer(out, ["CustomerID"], "bucket", _CUSTOMER_TOTALS))
+    _start_upsert(totals, checkpoint, upsert_writer(out, ["CustomerID"], "bucket", _CUSTOMER_TOTALS, checkpoint))
     table = stored_rows(spark, out, _CUSTOMER_TOTALS)
     return table.select("CustomerID", "lines", F.col("spend").cast("double").alias("spend"), "last_invoice_time")
 
@@ -296,7 +300,7 @@ def stream_customer_sessions(
         .withColumn("bucket", _bucket(F.col("CustomerID")))
     )
     detail = f"{out.rstrip('/')}/by_time"
-    _start_upsert(times, checkpoint, upsert_writer(detail, ["CustomerID", "InvoiceDate", "InvoiceNo"], "bucket", _CUSTOMER_TIMES))
+    _start_upsert(times, checkpoint, upsert_writer(detail, ["CustomerID", "InvoiceDate", "InvoiceNo"], "bucket", _CUSTOMER_TIMES, checkpoint))
     return sessions_from_times(stored_rows(spark, detail, _CUSTOMER_TIMES))
 
 
