@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests import rows
 from tillroll.operators import cleaning, features
 from tillroll.plans import jobs, on_folder
 from tillroll.plans.stages import fitted_cleaning_job, save_and_reload
@@ -78,7 +79,8 @@ def test_quality_summary_reports_every_check(spark, folder_odd):
 def test_incremental_refresh_records_its_run(spark, folder_small):
     root = tempfile.mkdtemp(prefix="tillroll-refresh-")
     runs, cleaned = f"{root}/runs", f"{root}/cleaned"
-    spark.read.parquet(os.path.join(folder_small, "load_runs.parquet")).write.parquet(runs)
+    log = spark.read.parquet(os.path.join(folder_small, "load_runs.parquet"))
+    log.filter("high_water_mark < '2025-12-01'").write.parquet(runs)
     spark.read.parquet(os.path.join(folder_small, "cleaned_lines.parquet")).write.parquet(cleaned)
     before = spark.read.parquet(runs).count()
     jobs.incremental_refresh(
@@ -93,6 +95,8 @@ def test_incremental_refresh_records_its_run(spark, folder_small):
     assert log.count() == before + 1
     latest = log.orderBy(F.col("run_id").desc()).first()
     assert (latest["job"], latest["status"]) == ("incremental_refresh", "succeeded")
+    raw = tables.scan_table(spark, os.path.join(folder_small, "invoice_lines.parquet"))
+    assert latest["high_water_mark"] == cleaning.cast_types(raw).agg(F.max("InvoiceDate")).first()[0]
 
 
 def test_plans_stay_in_the_jvm_and_push_filters(spark, folder_small):
@@ -137,3 +141,14 @@ def test_tables_are_read_by_name_and_by_options(spark, folder_small):
     assert tables.scan_table(spark, "raw_by_name", "table").count() == 9
     by_option = tables.scan_table(spark, None, options={"path": f"{folder_small}/invoice_lines.parquet"})
     assert by_option.count() == raw.count()
+
+
+def test_merge_replaces_whole_invoices(spark, tmp_path):
+    target = str(tmp_path / "cleaned")
+    line = lambda invoice, code, quantity: {"InvoiceNo": invoice, "StockCode": code, "Quantity": quantity, "CustomerID": 7}
+    rows.cleaned(spark, [line("1", "A", 1), line("2", "A", 2), line("2", "B", 3)]).write.parquet(target)
+    batch = rows.cleaned(spark, [line("2", "A", 5), line("3", "C", 4), line("3", "C", 4)])
+    for _ in range(2):
+        merged = jobs.upsert_by_invoice(target, batch)
+        found = sorted((r["InvoiceNo"], r["StockCode"], r["Quantity"]) for r in merged.collect())
+        assert found == [("1", "A", 1), ("2", "A", 5), ("3", "C", 4), ("3", "C", 4)]

@@ -196,36 +196,14 @@ def repair_descriptions(
     as', so that the description is refilled from the new code). Price and
     flags stay. NULL descriptions are dropped unless `keep_null_descriptions`.
 
-    Product lines never meet the catalogue: only problem lines, a small share,
-    are shuffled for the join, while product lines pass straight through. The
-    catalogue can be built from an earlier frame with the same stock codes and
-    descriptions (`catalogue_from`), such as the typed scan.
+    Each line is read once. The catalogue can be built from an earlier frame
+    with the same stock codes and descriptions (`catalogue_from`), such as the
+    typed scan.
     """
-    columns = lines.columns
-    d = F.col("Description")
-    flagged = with_problem_flag(lines, terms, whole_words, "_is_problem")
-    source = flagged if catalogue_from is None else with_problem_flag(catalogue_from, terms, whole_words, "_is_problem")
-    catalogue = description_catalogue(source, F.col("_is_problem"))
-
-    keep = ~F.col("_is_problem")
-    if keep_null_descriptions:
-        keep = keep | d.isNull()
-    kept = flagged.filter(keep).select(*columns)
-
-    problems = flagged.filter(F.col("_is_problem")).withColumn("_code", ascii_digits(d))
-    recoded = problems.join(catalogue, problems["_code"] == catalogue["_catalogue_code"], "inner").select(
-        *[
-            F.col("_catalogue_code").alias(c)
-            if c == "StockCode"
-            else F.when(F.lower(d).contains(CAME_CODED_AS), F.lit(None).cast("string"))
-            .otherwise(F.col("_catalogue_description"))
-            .alias(c)
-            if c == "Description"
-            else F.col(c)
-            for c in columns
-        ]
-    )
-    return kept.unionByName(recoded)
+    source = lines if catalogue_from is None else catalogue_from
+    catalogue = description_catalogue(_description_pairs(source, terms, whole_words), F.col("_is_problem"))
+    matched = _with_recoding(_with_notes(lines, terms, whole_words), catalogue)
+    return _apply_recoding(matched, lines.columns, keep_null_descriptions)
 
 
 # ---------------------------------------------------------------- invoice numbers
@@ -315,16 +293,19 @@ def _country_donors(marked: DataFrame, invoice_donors: DataFrame) -> DataFrame:
     return known.unionByName(unknown)
 
 
+def _with_notes(lines: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
+    """Add _is_problem, whether the description is a note, and _code, its digits."""
+    flagged = with_problem_flag(lines, terms, whole_words, "_is_problem")
+    return flagged.withColumn("_code", ascii_digits(F.col("Description")))
+
+
 def _description_pairs(typed: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
     """Distinct (StockCode, Description) pairs with the note flag and digits of the description.
 
     Both depend on the description alone, so they are computed on the
     distinct spellings, a catalogue-sized table, rather than on every line.
     """
-    pairs = typed.select("StockCode", "Description").distinct()
-    return with_problem_flag(pairs, terms, whole_words, "_is_problem").withColumn(
-        "_code", ascii_digits(F.col("Description"))
-    )
+    return _with_notes(typed.select("StockCode", "Description").distinct(), terms, whole_words)
 
 
 def _description_donors(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -354,12 +335,15 @@ def _description_donors(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _with_recoding(marked: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Attach each note line's catalogue entry (matched on its digits) in side columns.
 
-    Only note lines carry a join key; product lines carry NULL, which matches
-    nothing. The catalogue holds one row per stock code, so the join never
-    repeats a line.
+    Only note lines are looked up. Product lines, the great majority, carry a key
+    that is no code and differs from line to line, so that a shuffled join
+    spreads them evenly. The catalogue holds one row per stock code, so the join
+    never repeats a line.
     """
-    key = F.when(F.col("_is_problem"), F.col("_code"))
-    return marked.join(catalogue, key == catalogue["_catalogue_code"], "left")
+    no_code = F.concat(F.lit("-"), F.xxhash64("InvoiceNo", "StockCode", "Description").cast("string"))
+    codes = catalogue.filter(~F.col("_catalogue_code").startswith("-"))
+    key = F.when(F.col("_is_problem"), F.col("_code")).otherwise(no_code)
+    return marked.join(codes, key == codes["_catalogue_code"], "left")
 
 
 def _survives(keep_null: bool) -> Column:
@@ -403,16 +387,13 @@ def clean_transactions(
     their typed values until its own step. Only the main chain shuffles whole
     lines, once per fill key (invoice, customer, description, stock code, time
     and customer), and the note test runs once per line. Customer and time, both
-    keyed by invoice number, share one join. Product lines never meet the
-    catalogue; only note lines are joined to it.
+    keyed by invoice number, share one join.
 
     The options select the corrections of the documented behaviour: no invoice
     fan-out, whole-word note matching, keeping NULL descriptions for filling.
     """
     typed = flag_special_codes(cast_types(raw))
-    d = F.col("Description")
-    marked = with_problem_flag(typed, terms, whole_words, "_is_problem")
-    marked = marked.withColumn("_code", F.when(F.col("_is_problem"), ascii_digits(d)))
+    marked = _with_notes(typed, terms, whole_words)
     pairs = _description_pairs(typed, terms, whole_words)
     catalogue = description_catalogue(pairs, F.col("_is_problem"))
     # The repair depends only on typed columns, so its catalogue match is made

@@ -8,6 +8,7 @@ so a job that stops leaves earlier contents published and can simply rerun.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tillroll.operators import marts, quality, returns
 from tillroll.operators.rfm import rfm_table
 from tillroll.plans.stages import fitted_cleaning_job
 from tillroll.schema import CLEANED_COLUMNS, LOAD_RUNS
-from tillroll.sources.sinks import publish_folder, publish_view, read_parquet_files, replace_table, restore_folder, row_counts
+from tillroll.session import run_dir
+from tillroll.sources.sinks import publish_folder, publish_view, read_parquet_files, replace_table, restore_folder, row_counts, sink_parquet
 from tillroll.sources.tables import after_mark, read_cleaned, read_runs, scan_table
 
 
@@ -60,11 +62,16 @@ def load_warehouse_tables(
     return row_counts({"cleaned": cleaned, "rfm": rfm}, "table_name")
 
 
-def reporting_models(cleaned: DataFrame, rfm: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All reporting models over the cleaned lines, by name, in dependency order."""
+def reporting_models(
+    cleaned: DataFrame, rfm: DataFrame | None = None, written: Callable[[DataFrame], DataFrame] = lambda fact: fact
+) -> dict[str, DataFrame]:
+    """All reporting models over the cleaned lines, by name, in dependency order.
+
+    `written` may store the returns fact, which later models read, and return it read back.
+    """
     rfm = rfm_table(cleaned) if rfm is None else rfm
     staged = returns.stg_invoices(cleaned)
-    fact = returns.returns_fact(returns.match_returns(staged))
+    fact = written(returns.returns_fact(returns.match_returns(staged)))
     clean_sales = returns.clean_sales_fact(staged, fact)
     return {
         "stg_invoices": staged,
@@ -168,8 +175,9 @@ def incremental_refresh(
     mark = last_success_mark(runs)
     raw = scan_table(spark, raw_path)
     fresh = raw if mark is None else after_mark(raw, mark)
-    cleaned = fitted_cleaning_job(spark, terms_path).transform(fresh)
-    upsert_by_invoice(cleaned_path, cleaned)
+    # The merge reads the batch twice, so it is cleaned once and kept.
+    batch = f"{run_dir(spark, 'batch')}/cleaned"
+    upsert_by_invoice(cleaned_path, sink_parquet(fitted_cleaning_job(spark, terms_path).transform(fresh), batch))
     newest = from_epoch_micros(fresh.agg(F.unix_micros(F.max(parse_invoice_time("InvoiceDate")))).first()[0])
     high_water = newest if newest is not None else mark
     next_id = runs.agg(F.max("run_id")).first()[0]

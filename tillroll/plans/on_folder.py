@@ -101,11 +101,11 @@ def fill_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_invoice_date(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.fill_invoice_date(fill_country(spark, folder))
+    return cleaning.fill_invoice_date(fill_country(spark, folder), donors_from=_typed(spark, folder))
 
 
 def fill_unit_price(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.fill_unit_price(fill_invoice_date(spark, folder))
+    return cleaning.fill_unit_price(fill_invoice_date(spark, folder), donors_from=_typed(spark, folder))
 
 
 def classify_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,17 +117,20 @@ def extract_stock_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.repair_descriptions(fill_unit_price(spark, folder), problem_terms(spark, folder))
+    priced, terms = fill_unit_price(spark, folder), problem_terms(spark, folder)
+    return cleaning.repair_descriptions(priced, terms, catalogue_from=_typed(spark, folder))
 
 
 def repair_descriptions_whole_words(spark: SparkSession, folder: str) -> DataFrame:
+    priced, terms = fill_unit_price(spark, folder), problem_terms(spark, folder)
     return cleaning.repair_descriptions(
-        fill_unit_price(spark, folder), problem_terms(spark, folder), whole_words=True, keep_null_descriptions=True
+        priced, terms, catalogue_from=_typed(spark, folder), whole_words=True, keep_null_descriptions=True
     )
 
 
 def fill_description(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.fill_description(repair_descriptions(spark, folder))
+    donors = cleaning.repair_descriptions(_typed(spark, folder), problem_terms(spark, folder))
+    return cleaning.fill_description(repair_descriptions(spark, folder), donors_from=donors)
 
 
 def fill_invoice_no(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,8 +317,10 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The declared model checks over models built from the cleaned lines; the summary is also written."""
-    summary = quality.quality_summary(jobs.reporting_models(cleaned_lines(spark, folder)))
-    return sinks.publish_folder(summary, f"{run_dir(spark, 'quality')}/summary")
+    work = run_dir(spark, "quality")
+    written = lambda fact: sinks.sink_parquet(fact, f"{work}/fct_returns_analysis")
+    summary = quality.quality_summary(jobs.reporting_models(cleaned_lines(spark, folder), written=written))
+    return sinks.publish_folder(summary, f"{work}/summary")
 
 
 # ---------------------------------------------------------------- raw-line reports
@@ -361,7 +366,9 @@ def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.association_rules(frequent_itemsets(spark, folder))
+    """Rules over itemsets that are mined once and kept, as the rules read them three times."""
+    itemsets = sinks.sink_parquet(frequent_itemsets(spark, folder), f"{run_dir(spark, 'itemsets')}/sets")
+    return analytics.association_rules(itemsets)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
