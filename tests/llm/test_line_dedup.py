@@ -84,6 +84,30 @@ def test_many_edited_copies_of_one_line(spark):
     assert sum(expected.values()) > 100
 
 
+def test_long_lines_with_changed_words(spark):
+    random.seed(8)
+    word = lambda: "".join(random.choice("abcdefghij") for _ in range(random.randint(4, 8)))
+    base = [[word() for _ in range(n)] for n in (10, 14, 19, 20, 27, 45, 90)]
+    common = [word() for _ in range(12)]
+    lines = [w for w in base]
+    for _ in range(150):
+        words = list(random.choice(base))
+        for _ in range(random.randint(0, len(words) // 10 + 2)):
+            at = random.randrange(len(words))
+            words[at : at + random.choice([0, 1, 1])] = random.choice([[], [word()], [word()]])
+        lines.append(words)
+    lines += [common + [word() for _ in range(30)] for _ in range(20)]
+    han = [chr(0x4E00 + k) for k in random.sample(range(5000), 60)]
+    lines += [["".join(han)], ["".join(han[:20] + ["一二三"] + han[23:])]]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.text == "" for r in line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40).collect()}
+    units = [list(w[0]) if len(w) == 1 else w for w in lines]
+    limit = lambda a, b: min(len(a), len(b)) // 10
+    expected = {i: any(abs(len(a) - len(b)) <= limit(a, b) and distance(a, b) <= limit(a, b) for a in units[:i]) for i, b in enumerate(units)}
+    assert got == expected
+    assert 50 < sum(expected.values()) < 150 and expected[len(lines) - 1]
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "same"), (None, "same"), (1, "same"), (2, "same")], "doc_id long, text string")
     rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or up to a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly, up to a few edits or up to a share of changed words.
 
 If two lines differ by at most k edits (insertions, deletions, substitutions
 of a character), then of k + 1 segments that one of them is cut into, at least
@@ -12,12 +12,20 @@ copies, would bring together many lines that are too far apart. Lines that meet
 at such a segment first compare two machine words of letter and letter-pair
 parities, of which an edit changes only a few.
 
+A long line may also have some changed words. If at most a tenth of the words
+of two lines differ, some five words in a row stand in both, and the smallest
+hash of such a run that both have is among the smallest of each line. A line is
+first compared with the earliest line that it meets at a run, which settles
+large groups of copies, and with the other ones only if that one is too far.
+
 Everything here is a DataFrame expression; documents are only shuffled by
 their id, lines as hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +35,11 @@ from tillroll.session import run_dir
 
 # A segment counts as common from about two dozen different lines on: they then set more than this many of 64 bits.
 COMMON_BITS = 20
+# One word in so many may differ. Runs of half as many words then always leave one that is the same in both lines.
+WORDS_PER_CHANGE = 10
+RUN = WORDS_PER_CHANGE // 2
+# Scripts that put no spaces between words: each character counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _segments(length: Column, parts: int) -> list[tuple[Column, Column]]:
@@ -170,6 +183,56 @@ def _common_segments(lines: DataFrame, edits: int) -> DataFrame:
     return lines.sparkSession.read.parquet(folder)
 
 
+def _as_letters(line: Column) -> Column:
+    """The line with one character for each word, so that edits of words are edits of characters.
+
+    The characters are chosen by hash among 983,040, all of five hexadecimal digits.
+    """
+    spaced = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, _UNSPACED, " $1 ")).otherwise(line)
+    words = F.filter(F.split(spaced, r"\s+"), lambda w: w != "")
+    codes = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
+
+
+def _run_keys(letters: Column) -> Column:
+    """The smallest hashes of runs of words, one more than the allowed changes can replace."""
+    count = F.length(letters)
+    runs = F.transform(F.sequence(F.lit(1), count - RUN + 1), lambda at: F.xxhash64(F.substr(letters, at, F.lit(RUN))))
+    return F.slice(F.sort_array(F.array_distinct(runs)), 1, (RUN * F.floor(count / WORDS_PER_CHANGE) + 1).cast("int"))
+
+
+def _changes(a: Column, b: Column) -> Column:
+    """How many words may differ between two lines of `a` and `b` words."""
+    return F.floor(F.least(a, b) / WORDS_PER_CHANGE).cast("int")
+
+
+def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The places `b` of lines of which an earlier line has all but a tenth of the words, in the same order."""
+    letters = fresh.select(F.struct("_id", "at").alias("b"), _as_letters(F.col("line")).alias("letters"))
+    letters = letters.where(F.length("letters") >= WORDS_PER_CHANGE)
+    keys = letters.select(F.explode(_run_keys(F.col("letters"))).alias("key"), "b")
+    named = keys.select("key", F.xxhash64("b").alias("name")).groupBy("key").agg(F.min("name").alias("x"), F.max("name").alias("y"))
+    shared = saved(keys.join(named.where("x < y").select("key"), "key"))
+
+    traits = with_line(shared.select("b").distinct(), "b").select("b", _as_letters(F.col("line_b")).alias("letters"))
+    traits = traits.select("b", F.length("letters").alias("n"), _parities(F.col("letters")).alias("bits"))
+    later = saved(shared.join(traits, "b").select("key", F.struct("b", "n", "bits").alias("y")))
+    earlier = later.withColumnRenamed("y", "x")
+
+    def close(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        limit = _changes(F.col("x.n"), F.col("y.n"))
+        changed = lambda c: F.bit_count(F.col(f"x.bits.{c}").bitwiseXOR(F.col(f"y.bits.{c}")))
+        alike = (F.abs(F.col("x.n") - F.col("y.n")) <= limit) & (changed("one") <= 2 * limit) & (changed("two") <= 4 * limit)
+        pairs = earlier.join(later, "key").where((F.col("x.b") < F.col("y.b")) & alike)
+        lines = with_line(with_line(pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct(), "a"), "b")
+        lines = lines.select("b", _as_letters(F.col("line_a")).alias("x"), _as_letters(F.col("line_b")).alias("y"))
+        words = F.call_function("levenshtein", F.col("x"), F.col("y"), _changes(F.length("x"), F.length("y")))
+        return lines.where(words >= 0).select("b").distinct()
+
+    settled = saved(close(earlier.groupBy("key").agg(F.min("x").alias("x")), later))
+    return settled.union(close(earlier, later.join(settled, F.col("y.b") == settled["b"], "left_anti")))
+
+
 def line_decisions(
     docs: DataFrame, edits: int = 2, min_chars: int = 40, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -178,8 +241,9 @@ def line_decisions(
     `first_seen` lists the places (from 0) of lines whose exact text occurs
     there first in the corpus, ordered by document id and place.
     `near_repeats` lists those of them that are within `edits` edits of an
-    earlier line, where both have at least `min_chars` characters; `links`
-    counts the pairs of such lines, at the later one.
+    earlier line, or differ from one in at most a tenth of the words, where
+    both have at least `min_chars` characters; `links` counts the pairs of
+    lines within `edits` edits, at the later one.
     """
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).where("_id is not null")
     lines = texts.select("_id", F.posexplode(F.split("_text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
@@ -216,7 +280,8 @@ def line_decisions(
     ends = without_common_ends(F.col("line_a"), F.col("line_b"))
     close = pairs.where(let(ends, lambda rest: within_edits(rest["x"], rest["y"], edits)))
     close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    near = close.groupBy("b._id").agg(F.collect_set("b.at").alias("near_repeats"), F.count(F.lit(1)).alias("links"))
+    found = close.select("b", F.lit(1).alias("link")).unionByName(_with_changed_words(fresh, with_line), allowMissingColumns=True)
+    near = found.groupBy("b._id").agg(F.collect_set("b.at").alias("near_repeats"), F.count("link").alias("links"))
     return seen.withColumnRenamed("at", "first_seen").join(near, "_id", "left")
 
 
@@ -226,10 +291,11 @@ def drop_repeated_lines(
     """`docs` without the lines that repeat an earlier line, with three more columns of counts.
 
     A line goes if its exact text occurs earlier in the corpus, by document id
-    and place, or if an earlier line is within `edits` edits and both have at
-    least `min_chars` characters. So each repeated line stays once. The new
-    columns are n_repeats and n_near_repeats, the lines removed for either
-    reason, and n_links, the pairs of similar lines found. Lines of white
+    and place, or if an earlier line is within `edits` edits or differs in at
+    most a tenth of the words, and both have at least `min_chars` characters.
+    So each repeated line stays once. The new columns are n_repeats and
+    n_near_repeats, the lines removed as exact and as near repeats, and
+    n_links, the pairs of lines found within `edits` edits. Lines of white
     space always stay, and so do missing texts and documents without an id.
     Rows repeated under one id are one document and are treated alike. Other
     columns are kept; an empty table gives an empty result.

@@ -22,7 +22,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without lines that repeat an earlier line up to two edits, and how many went from each."""
+    """The documents without lines that repeat an earlier line up to two edits or a tenth of the words, and how many went from each."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40)
 
