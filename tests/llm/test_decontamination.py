@@ -8,6 +8,41 @@ import random
 from tillroll.llm import decontamination as d
 
 
+def test_every_placement_of_replaced_words_is_found():
+    for size in range(8, 25):
+        masks = [sum(1 << p for p in m) << at for m in (d.MASKS if size >= 13 else d.SHORT_MASKS) for at in range(size - m[-1])]
+        for replaced in itertools.combinations(range(size), size // 5):
+            places = sum(1 << p for p in replaced)
+            assert any(not places & m for m in masks), (size, replaced)
+
+
+def test_no_fifth_of_a_long_passage_hides_it():
+    masks = [sum(1 << (d.SPAN - 1 - p) for p in m) for m in d.MASKS]
+    masks = [m >> shift for m in masks for shift in [(m & -m).bit_length() - 1]]
+    # Fewest replaced words for each pattern of the last words, none of which leaves a mask free.
+    fewest = {0: 0}
+    for size in range(1, 200):
+        after: dict[int, int] = {}
+        for last, count in fewest.items():
+            for new in (0, 1):
+                now = (last << 1 | new) & ((1 << d.SPAN) - 1)
+                if all(now & m or size < m.bit_length() for m in masks):
+                    after[now] = min(after.get(now, size), count + new)
+        fewest = after
+        assert size < 13 or min(fewest.values()) > size // 5, size
+
+
+def test_short_items_with_replaced_words():
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
+    for size in range(8, 16):
+        searched = d.Benchmark([(1, " ".join(words[:size]))], 8, 13, 0.8)
+        for replaced in itertools.combinations(range(size), size // 5):
+            text = " ".join("other" if k in replaced else w for k, w in enumerate(words[:size]))
+            assert searched.overlaps(f"before {text} after"), text
+    searched = d.Benchmark([(1, "天地玄黄宇宙洪荒日月")], 8, 13, 0.8)
+    assert searched.overlaps("我说天地玄黄宇宙洪水日月。") and not searched.overlaps("天地之间日月如梭")
+
+
 def test_masks_tolerate_two_replaced_words_in_thirteen():
     runs = [{start + p for p in mask} for mask in d.MASKS for start in range(13 - d.SPAN + 1)]
     assert all(any(not run & set(replaced) for run in runs) for replaced in itertools.combinations(range(13), 2))

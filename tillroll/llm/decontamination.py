@@ -2,8 +2,8 @@
 
 A spaced mask selects a few words of a run and ignores the rest. Two runs whose
 selected words agree share a key, whatever stands at the ignored places. The
-masks are chosen so that any run of 13 words with up to two replaced ones
-agrees under at least one mask. Each hit is then extended in both directions
+masks are chosen so that any run of 8 words or more agrees under at least one
+mask, wherever up to a fifth of its words were replaced. Each hit is then extended in both directions
 along the same alignment, and counts if the overlap is long and close enough.
 """
 
@@ -18,12 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Places in a run that each mask selects.
-MASKS = ((0, 3, 4, 5, 7, 8, 10), (0, 2, 5, 7, 8, 9, 10), (0, 1, 2, 4, 6, 7, 10), (0, 2, 3, 4, 5, 8, 10))
-SPAN = 11
+# Places in a run that each mask selects: for overlaps of 13 words or more, and for items of 8 to 12 words.
+MASKS = ((0, 1, 3, 6, 7, 9), (0, 3, 5, 7, 8, 9), (0, 1, 2, 4, 8, 9), (0, 1, 2, 4, 5, 9), (0, 1, 6, 7, 8, 9))
+SHORT_MASKS = ((0, 1, 3, 4, 5), (0, 1, 2, 4, 7), (0, 3, 4, 5, 6))
+LONG, SHORT, SPAN = 13, 8, 10
 FIELDS = ("item_id", "start", "length", "matched")
 OVERLAPS = "array<struct<item_id: bigint, start: int, length: int, matched: int>>"
-_WORD = re.compile(r"\w+")
+# Chinese characters and kana stand without spaces, so each counts as a word.
+_UNSPACED = r"\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _MULTIPLIERS = np.array([(0x9E3779B97F4A7C15 * (2 * k + 1)) % 2**64 | 1 for k in range(SPAN)], np.uint64)
 
 
@@ -49,12 +52,12 @@ class Benchmark:
 
     @cached_property
     def seeds(self) -> list[tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]]:
-        """For each mask: sorted keys, and the item and place of each. Items shorter than a mask are selected whole."""
-        shorter = sorted({len(w) for _, w in self.items if len(w) < SPAN})
+        """For each mask: sorted keys, and the item and place of each. Items too short for the masks are selected whole."""
+        masks = [(m, range(LONG, 1 << 31)) for m in MASKS] + [(m, range(SHORT, LONG)) for m in SHORT_MASKS]
+        masks += [(tuple(range(n)), range(n, n + 1)) for n in sorted({len(w) for _, w in self.items if 0 < len(w) < SHORT})]
         found = []
-        for mask in [*MASKS, *(tuple(range(n)) for n in shorter)]:
-            rows = [(k, self.keys(w, mask)) for k, (_, w) in enumerate(self.items) if (len(w) >= SPAN) == (mask in MASKS)]
-            rows = [(k, keys) for k, keys in rows if len(keys) and (mask in MASKS or len(keys) == 1)]
+        for mask, sizes in masks:
+            rows = [(k, self.keys(w, mask)) for k, (_, w) in enumerate(self.items) if len(w) in sizes]
             if rows:
                 keys = np.concatenate([x for _, x in rows])
                 order = np.argsort(keys, kind="stable")
