@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, line_dedup, packing, personal_data, quality_classifier, quality_rules, sharding, simhash, url_rules
+from tillroll.llm import decontamination, language_id, line_dedup, nearest_vectors, packing, personal_data, quality_classifier, quality_rules, sharding, simhash, url_rules
 from tillroll.llm.saved import saved
 
 
@@ -97,3 +97,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has emails, IP addresses, card numbers and phone numbers."""
     found = _table(spark, folder, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("p"))
     return found.select("doc_id", "p.*")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
