@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Documents are searched together up to so many words; a longer one is searched alone.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 
 
 def _repeated(words: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
