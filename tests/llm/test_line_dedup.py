@@ -84,7 +84,8 @@ def test_many_edited_copies_of_one_line(spark):
     assert sum(expected.values()) > 100
 
 
-def test_long_lines_with_changed_words(spark):
+@pytest.mark.parametrize("anchors", [None, line_dedup.ANCHORS])
+def test_long_lines_with_changed_words(spark, anchors):
     random.seed(8)
     word = lambda: "".join(random.choice("abcdefghij") for _ in range(random.randint(4, 8)))
     base = [[word() for _ in range(n)] for n in (10, 14, 19, 20, 27, 45, 90)]
@@ -100,14 +101,25 @@ def test_long_lines_with_changed_words(spark):
     han = [chr(0x4E00 + k) for k in random.sample(range(5000), 60)]
     lines += [["".join(han)], ["".join(han[:20] + ["一二三"] + han[23:])]]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string")
-    got = {r.doc_id: r.text == "" for r in line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40).collect()}
+    got = {r.doc_id: r.text == "" for r in line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40, anchors=anchors).collect()}
     units = [list(w[0]) if len(w) == 1 else w for w in lines]
     limit = lambda a, b: min(len(a), len(b)) // 10
     expected = {i: any(abs(len(a) - len(b)) <= limit(a, b) and distance(a, b) <= limit(a, b) for a in units[:i]) for i, b in enumerate(units)}
-    assert got == expected
+    if anchors is None:
+        assert got == expected
+    else:  # a few pairs share no chosen run
+        assert all(expected[i] for i in got if got[i])
+        assert sum(got.values()) >= 0.95 * sum(expected.values())
     assert 50 < sum(expected.values()) < 150 and expected[len(lines) - 1]
 
 
+def test_columns_named_like_the_counts(spark):
+    docs = spark.createDataFrame([(1, "a line", 7), (2, "a line", 8)], "doc_id long, text string, n_links int")
+    rows = line_dedup.drop_repeated_lines(docs, counts=("gone", "near", "links")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_links, r.gone) for r in rows] == [("a line", 7, 0), ("", 8, 1)]
+    assert [r.n_links for r in line_dedup.drop_repeated_lines(docs).select("n_links").collect()] == [0, 0]
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "same"), (None, "same"), (1, "same"), (2, "same")], "doc_id long, text string")
     rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()

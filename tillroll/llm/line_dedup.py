@@ -13,10 +13,11 @@ at such a segment first compare two machine words of letter and letter-pair
 parities, of which an edit changes only a few.
 
 A long line may also have some changed words. If at most a tenth of the words
-of two lines differ, some five words in a row stand in both, and the smallest
-hash of such a run that both have is among the smallest of each line. A line is
-first compared with the earliest line that it meets at a run, which settles
-large groups of copies, and with the other ones only if that one is too far.
+of two lines differ, at least half of all runs of five words stand in both. Each
+line looks up the runs that start at words chosen by hash, a handful however
+long it is. A line is first compared with the earliest line that it
+meets at a run, which settles large groups of copies, and with the other ones
+only if that one is too far.
 
 Everything here is a DataFrame expression; documents are only shuffled by
 their id, lines as hashes.
@@ -25,6 +26,8 @@ their id, lines as hashes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +41,10 @@ COMMON_BITS = 20
 # One word in so many may differ. Runs of half as many words then always leave one that is the same in both lines.
 WORDS_PER_CHANGE = 10
 RUN = WORDS_PER_CHANGE // 2
+# Lines with more runs of words than this look up only some: at least about this many.
+ANCHORS = 4
 # Scripts that put no spaces between words: each character counts as a word.
+_MAYBE_UNSPACED = "[\u0e00-\u10ff\u1780-\u19ff\u2e80-\uabff\uf900-\ufaff\uff00-\uffef\U00016fe0-\U0003ffff]"
 _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
@@ -183,22 +189,40 @@ def _common_segments(lines: DataFrame, edits: int) -> DataFrame:
     return lines.sparkSession.read.parquet(folder)
 
 
-def _as_letters(line: Column) -> Column:
+def _words(line: Column) -> Column:
+    """The words of a line; in scripts without spaces, its characters."""
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(_MAYBE_UNSPACED)
+    spaced = F.when(unspaced, F.regexp_replace(line, _UNSPACED, " $1 ")).otherwise(line)
+    other = [spaced.contains(s) for s in ("  ", "\t", "\r", "\f", "\v")]
+    # Most lines hold single spaces only and need no regular expression.
+    single = F.when(reduce(or_, other), F.regexp_replace(spaced, r"\s+", " ")).otherwise(spaced)
+    return F.split(F.trim(single), " ")
+
+
+def _as_letters(line: Column, seed: int = 0) -> Column:
     """The line with one character for each word, so that edits of words are edits of characters.
 
     The characters are chosen by hash among 983,040, all of five hexadecimal digits.
     """
-    spaced = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, _UNSPACED, " $1 ")).otherwise(line)
-    words = F.filter(F.split(spaced, r"\s+"), lambda w: w != "")
-    codes = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000))
-    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
+    code = lambda w: F.hex(F.pmod(F.xxhash64(F.lit(seed), w), F.lit(0xF0000)) + 0x10000)
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(F.transform(_words(line), code), "000"))), "UTF-32")
+
+
+def _run_keys(line: Column, anchors: int | None) -> Column:
+    """Hashes of runs of words that start at chosen words, between `anchors` and twice as many of them, or of all runs.
+
+    A word is chosen by its own hash, and the words chosen in a line are also
+    chosen in every shorter line, so similar lines choose the same ones.
+    """
 
+    def keys(words: Column) -> Column:
+        runs = F.size(words) - RUN + 1
+        level = F.floor(F.log2(F.greatest(runs / anchors, F.lit(1.0)))) if anchors else F.lit(0)
+        one_in = F.pow(2, level).cast("long")
+        chosen = F.transform(F.slice(words, 1, runs), lambda w, at: F.when(F.xxhash64(w) % one_in == 0, at))
+        return F.transform(F.array_compact(chosen), lambda at: F.xxhash64(F.slice(words, at + 1, RUN)))
 
-def _run_keys(letters: Column) -> Column:
-    """The smallest hashes of runs of words, one more than the allowed changes can replace."""
-    count = F.length(letters)
-    runs = F.transform(F.sequence(F.lit(1), count - RUN + 1), lambda at: F.xxhash64(F.substr(letters, at, F.lit(RUN))))
-    return F.slice(F.sort_array(F.array_distinct(runs)), 1, (RUN * F.floor(count / WORDS_PER_CHANGE) + 1).cast("int"))
+    return let(_words(line), lambda words: F.when(F.size(words) >= WORDS_PER_CHANGE, F.array_distinct(keys(words))))
 
 
 def _changes(a: Column, b: Column) -> Column:
@@ -206,11 +230,9 @@ def _changes(a: Column, b: Column) -> Column:
     return F.floor(F.least(a, b) / WORDS_PER_CHANGE).cast("int")
 
 
-def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str], DataFrame], anchors: int | None) -> DataFrame:
     """The places `b` of lines of which an earlier line has all but a tenth of the words, in the same order."""
-    letters = fresh.select(F.struct("_id", "at").alias("b"), _as_letters(F.col("line")).alias("letters"))
-    letters = letters.where(F.length("letters") >= WORDS_PER_CHANGE)
-    keys = letters.select(F.explode(_run_keys(F.col("letters"))).alias("key"), "b")
+    keys = fresh.select(F.explode(_run_keys(F.col("line"), anchors)).alias("key"), F.struct("_id", "at").alias("b"))
     named = keys.select("key", F.xxhash64("b").alias("name")).groupBy("key").agg(F.min("name").alias("x"), F.max("name").alias("y"))
     shared = saved(keys.join(named.where("x < y").select("key"), "key"))
 
@@ -225,16 +247,26 @@ def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str],
         alike = (F.abs(F.col("x.n") - F.col("y.n")) <= limit) & (changed("one") <= 2 * limit) & (changed("two") <= 4 * limit)
         pairs = earlier.join(later, "key").where((F.col("x.b") < F.col("y.b")) & alike)
         lines = with_line(with_line(pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct(), "a"), "b")
-        lines = lines.select("b", _as_letters(F.col("line_a")).alias("x"), _as_letters(F.col("line_b")).alias("y"))
-        words = F.call_function("levenshtein", F.col("x"), F.col("y"), _changes(F.length("x"), F.length("y")))
-        return lines.where(words >= 0).select("b").distinct()
+
+        def few_changes(seed: int) -> Column:
+            both = F.struct(_as_letters(F.col("line_a"), seed).alias("x"), _as_letters(F.col("line_b"), seed).alias("y"))
+            allowed = lambda p: _changes(F.length(p["x"]), F.length(p["y"]))
+            return let(both, lambda p: F.call_function("levenshtein", p["x"], p["y"], allowed(p)) >= 0)
+
+        # Different words can share a character, but hardly under both seeds.
+        return lines.where(few_changes(0) & few_changes(1)).select("b").distinct()
 
     settled = saved(close(earlier.groupBy("key").agg(F.min("x").alias("x")), later))
     return settled.union(close(earlier, later.join(settled, F.col("y.b") == settled["b"], "left_anti")))
 
 
 def line_decisions(
-    docs: DataFrame, edits: int = 2, min_chars: int = 40, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    edits: int = 2,
+    min_chars: int = 40,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    anchors: int | None = ANCHORS,
 ) -> DataFrame:
     """(_id, first_seen, near_repeats, links) of every document that has a line with text.
 
@@ -280,27 +312,40 @@ def line_decisions(
     ends = without_common_ends(F.col("line_a"), F.col("line_b"))
     close = pairs.where(let(ends, lambda rest: within_edits(rest["x"], rest["y"], edits)))
     close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    found = close.select("b", F.lit(1).alias("link")).unionByName(_with_changed_words(fresh, with_line), allowMissingColumns=True)
+    found = close.select("b", F.lit(1).alias("link")).unionByName(_with_changed_words(fresh, with_line, anchors), allowMissingColumns=True)
     near = found.groupBy("b._id").agg(F.collect_set("b.at").alias("near_repeats"), F.count("link").alias("links"))
     return seen.withColumnRenamed("at", "first_seen").join(near, "_id", "left")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, edits: int = 2, min_chars: int = 40, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    edits: int = 2,
+    min_chars: int = 40,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    anchors: int | None = ANCHORS,
+    counts: tuple[str, str, str] = ("n_repeats", "n_near_repeats", "n_links"),
 ) -> DataFrame:
     """`docs` without the lines that repeat an earlier line, with three more columns of counts.
 
     A line goes if its exact text occurs earlier in the corpus, by document id
     and place, or if an earlier line is within `edits` edits or differs in at
     most a tenth of the words, and both have at least `min_chars` characters.
-    So each repeated line stays once. The new columns are n_repeats and
-    n_near_repeats, the lines removed as exact and as near repeats, and
-    n_links, the pairs of lines found within `edits` edits. Lines of white
+    The earlier line need not stay itself: of a chain of lines, each near the
+    one before, only the first stays.
+
+    Lines with changed words are found where they share one of their `anchors`
+    (see `_run_keys`). This misses a few such pairs among lines of more than
+    about ten words; None looks up every run of words and misses none.
+
+    The new columns, named by `counts`, hold the lines removed as exact and as
+    near repeats, and the pairs of lines found within `edits` edits; columns
+    of the documents that have these names give way to them. Lines of white
     space always stay, and so do missing texts and documents without an id.
     Rows repeated under one id are one document and are treated alike. Other
     columns are kept; an empty table gives an empty result.
     """
-    decisions = line_decisions(docs, edits, min_chars, id_column, text_column)
+    decisions = line_decisions(docs, edits, min_chars, id_column, text_column, anchors)
     none = F.array().cast("array<int>")
     joined = docs.alias("d").join(decisions.alias("r"), F.col(f"d.{id_column}") == F.col("r._id"), "left")
     text = F.col(f"d.{text_column}")
@@ -317,7 +362,6 @@ def drop_repeated_lines(
         )
 
     result = F.when(F.col("r._id").isNotNull(), let(F.split(text, "\n"), judged))
-    kept = [F.coalesce("_new.text", text).alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns]
-    counts = [F.coalesce(c, F.lit(0)).cast("long") for c in ("_new.repeats", "_new.near", "r.links")]
-    names = ("n_repeats", "n_near_repeats", "n_links")
-    return joined.withColumn("_new", result).select(*kept, *[c.alias(n) for c, n in zip(counts, names, strict=True)])
+    kept = [F.coalesce("_new.text", text).alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns if c not in counts]
+    found = [F.coalesce(c, F.lit(0)).cast("long") for c in ("_new.repeats", "_new.near", "r.links")]
+    return joined.withColumn("_new", result).select(*kept, *[c.alias(n) for c, n in zip(found, counts, strict=True)])

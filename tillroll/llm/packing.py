@@ -58,19 +58,27 @@ class WordTokens:
         ids = np.array(encoded.ids, "<u4").tobytes()
         self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(words, at, at[1:], strict=False))
 
+    def learn_missing(self, words: set[bytes]) -> None:
+        """Learn those of `words` that are not known; if they no longer fit, forget the others first."""
+        missing = [w for w in words if w not in self.known]
+        if len(self.known) + len(missing) > KNOWN_WORDS:
+            self.known.clear()
+            missing = list(words)
+        for i in range(0, len(missing), WORDS_AT_ONCE):
+            self.learn(missing[i : i + WORDS_AT_ONCE])
+
     def ids(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers, the end-of-document id included."""
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for text in texts:
             # Special tokens are matched in their own spelling; all other text is lower-cased by the tokenizer anyway.
             words = (text or b"").split() if b"<|" in (text or b"") else (text or b"").lower().split()
-            missing = [w for w in set(words) if w not in self.known]
-            if missing and len(self.known) + len(missing) > KNOWN_WORDS:
-                self.known.clear()
-                missing = list(set(words))
-            for i in range(0, len(missing), WORDS_AT_ONCE):
-                self.learn(missing[i : i + WORDS_AT_ONCE])
-            yield b"".join(map(self.known.__getitem__, words)) + end
+            try:
+                ids = b"".join(map(self.known.__getitem__, words))
+            except KeyError:
+                self.learn_missing(set(words))
+                ids = b"".join(map(self.known.__getitem__, words))
+            yield ids + end
 
 
 @cache
