@@ -20,8 +20,10 @@ def quality_classifier_stage(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one; documents of which nothing is left go."""
-    left = line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40)
-    emptied = (F.col("n_repeats") + F.col("n_near_repeats") > 0) & ~F.col("text").rlike(r"\S")
+    longest = max(map(len, docs.columns))
+    counts = tuple(f"{name}{'_' * longest}" for name in ("repeats", "near", "links"))  # names that no column has
+    left = line_dedup.drop_repeated_lines(docs, edits=2, min_chars=40, counts=counts)
+    emptied = (F.col(counts[0]) + F.col(counts[1]) > 0) & ~F.col("text").rlike(r"\S")
     left = left.where(~F.coalesce(emptied, F.lit(False)))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
