@@ -180,13 +180,18 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(places, "_id").select("_id", F.inline(found))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """`rows`, computed now and kept as Parquet in the shared folder, where they take less room than a checkpoint."""
+    folder = run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _common_segments(lines: DataFrame, edits: int) -> DataFrame:
     """The keys of segments that many different lines share, as a table whose size Spark knows when it plans joins."""
     keys = F.explode(_registered(F.col("line"), F.col("size"), edits)).alias("key")
     found = lines.select(keys, _bit(F.xxhash64("line")).alias("bit")).groupBy("key").agg(F.bit_or("bit").alias("bits"))
-    folder = run_dir(lines.sparkSession, "common-segments")
-    found.where(F.bit_count("bits") > COMMON_BITS).select("key").write.parquet(folder)
-    return lines.sparkSession.read.parquet(folder)
+    return _written(found.where(F.bit_count("bits") > COMMON_BITS).select("key"), "common-segments")
 
 
 def _words(line: Column) -> Column:
@@ -234,19 +239,23 @@ def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str],
     """The places `b` of lines of which an earlier line has all but a tenth of the words, in the same order."""
     keys = fresh.select(F.explode(_run_keys(F.col("line"), anchors)).alias("key"), F.struct("_id", "at").alias("b"))
     named = keys.select("key", F.xxhash64("b").alias("name")).groupBy("key").agg(F.min("name").alias("x"), F.max("name").alias("y"))
-    shared = saved(keys.join(named.where("x < y").select("key"), "key"))
+    shared = _written(keys.join(named.where("x < y").select("key"), "key"), "shared-runs")
 
     traits = with_line(shared.select("b").distinct(), "b").select("b", _as_letters(F.col("line_b")).alias("letters"))
     traits = traits.select("b", F.length("letters").alias("n"), _parities(F.col("letters")).alias("bits"))
-    later = saved(shared.join(traits, "b").select("key", F.struct("b", "n", "bits").alias("y")))
+    later = _written(shared.join(traits, "b").select("key", F.struct("b", "n", "bits").alias("y")), "traits-at-runs")
     earlier = later.withColumnRenamed("y", "x")
+    earliest = earlier.groupBy("key").agg(F.min("x").alias("x"))
 
-    def close(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    def met(earlier: DataFrame, later: DataFrame) -> DataFrame:
         limit = _changes(F.col("x.n"), F.col("y.n"))
         changed = lambda c: F.bit_count(F.col(f"x.bits.{c}").bitwiseXOR(F.col(f"y.bits.{c}")))
         alike = (F.abs(F.col("x.n") - F.col("y.n")) <= limit) & (changed("one") <= 2 * limit) & (changed("two") <= 4 * limit)
         pairs = earlier.join(later, "key").where((F.col("x.b") < F.col("y.b")) & alike)
-        lines = with_line(with_line(pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct(), "a"), "b")
+        return pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b"))
+
+    def close(pairs: DataFrame) -> DataFrame:
+        lines = with_line(with_line(pairs, "a"), "b")
 
         def few_changes(seed: int) -> Column:
             both = F.struct(_as_letters(F.col("line_a"), seed).alias("x"), _as_letters(F.col("line_b"), seed).alias("y"))
@@ -256,8 +265,13 @@ def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str],
         # Different words can share a character, but hardly under both seeds.
         return lines.where(few_changes(0) & few_changes(1)).select("b").distinct()
 
-    settled = saved(close(earlier.groupBy("key").agg(F.min("x").alias("x")), later))
-    return settled.union(close(earlier, later.join(settled, F.col("y.b") == settled["b"], "left_anti")))
+    # Most lines of a group of copies are near its first line, which is one pair for each.
+    settled = _written(close(met(earliest, later).groupBy("b").agg(F.min("a").alias("a"))), "near-the-first")
+    for others in (earliest, earlier):
+        left = later.join(settled, F.col("y.b") == settled["b"], "left_anti")
+        more = _written(close(met(others, left).distinct()), "near-another")
+        settled = settled.union(more)
+    return settled
 
 
 def line_decisions(
