@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tests import rows
 from tillroll.operators import cleaning, features
 from tillroll.plans import jobs, on_folder
 from tillroll.plans.stages import fitted_cleaning_job, save_and_reload
-from tillroll.sources import sinks, tables
+from tillroll.sources import exports, sinks, tables
 
 
 def test_sink_twice_keeps_one_copy(spark, folder_small):
@@ -152,3 +153,59 @@ def test_merge_replaces_whole_invoices(spark, tmp_path):
         merged = jobs.upsert_by_invoice(target, batch)
         found = sorted((r["InvoiceNo"], r["StockCode"], r["Quantity"]) for r in merged.collect())
         assert found == [("1", "A", 1), ("2", "A", 5), ("3", "C", 4), ("3", "C", 4)]
+
+
+RELATIONS = [
+    "cleaned", "rfm", "stg_invoices", "fct_returns_analysis", "fct_clean_sales", "customers", "products", "sales",
+    "daily_sales", "monthly_sales", "sales_region",
+]
+
+
+def test_warehouse_is_rebuilt_from_a_named_table_or_a_query(spark, tmp_path, folder_odd):
+    spark.catalog.createTable("raw_for_rebuild", path=f"{folder_odd}/invoice_lines.parquet", source="parquet")
+    args = (f"{folder_odd}/problem_terms.parquet", str(tmp_path / "tables"), str(tmp_path / "checks"))
+    first = jobs.warehouse_rebuild_job(spark, "raw_for_rebuild", *args).collect()
+    assert sorted(r.relation for r in first) == sorted(RELATIONS)
+    assert {r.relation for r in first if r.kind == "view"} == {"stg_invoices"}
+    other = spark.newSession()
+    assert {name: other.table(name).count() for name in RELATIONS} == {r.relation: r.row_count for r in first}
+    assert other.table("cleaned").exceptAll(on_folder.clean_and_featurize(spark, folder_odd)).count() == 0
+    again = jobs.warehouse_rebuild_job(spark, "SELECT * FROM raw_for_rebuild", *args, raw_format="query").collect()
+    assert sorted(again) == sorted(first)
+    assert spark.read.parquet(str(tmp_path / "checks")).count() == 12
+    sinks.replace_table(spark.table("cleaned").limit(3), "cleaned", str(tmp_path / "tables"))
+    later = spark.newSession()
+    assert later.table("stg_invoices").count() <= 3 and later.table("customers").count() > 3
+
+
+def test_table_with_new_columns_replaces_the_old_one(spark, tmp_path):
+    sinks.replace_table(spark.range(3), "changing", str(tmp_path))
+    assert sinks.replace_table(spark.range(5).selectExpr("id", "id + 1 as more"), "changing", str(tmp_path)).count() == 5
+    assert spark.newSession().table("changing").columns == ["id", "more"]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("changing_")]
+
+
+def test_stopped_switch_is_completed_by_readers(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.range(5).write.parquet(f"{path}.staging-abc")
+    spark.range(3).write.parquet(f"{path}.replaced-abc")
+    assert sinks.read_parquet_files(spark, path).count() == 5
+
+
+@pytest.mark.parametrize(
+    "fmt, options", [("csv", {}), ("csv", {"sep": "|", "header": "false"}), ("json", {"compression": "gzip"}), ("parquet", {}), ("orc", {})]
+)
+def test_exports_keep_everything(spark, tmp_path, fmt, options):
+    texts = [None, "", " ", "  two  spaces ", 'a "quoted", text', '"', "back\\slash\\", "\\N", "\\E", "\\n", "line\nfeed\r\n", "é,|", "NULL", "\\b\\"]
+    rows = [(t, k, 0.1 + 0.2 if k % 2 else -1e-17 / 3, dt.datetime(2227, 1, 1, 0, 0, 0, k), k % 2 == 0) for k, t in enumerate(texts)]
+    rows += [(None, None, None, None, None)] * 2 + rows[:3]
+    df = spark.createDataFrame(rows, "t string, i int, d double, at timestamp, b boolean").withColumn("day", F.to_date("at"))
+    for _ in range(2):
+        back = exports.export_table(df, str(tmp_path / "out"), fmt, options)
+        assert back.schema.simpleString() == df.schema.simpleString()
+        assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
+
+
+def test_unknown_export_formats_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot export as text"):
+        exports.export_table(spark.range(1), str(tmp_path / "out"), "text")

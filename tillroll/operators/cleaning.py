@@ -30,6 +30,7 @@ from tillroll.config import (
     UNKNOWN_TEXT,
     UNKNOWN_TIME,
 )
+from tillroll.functions.money import exact_sum
 from tillroll.functions.parsing import parse_decimal_double, parse_invoice_time, parse_truncated_int
 from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any_term, read_terms, whole_word_pattern
 from tillroll.functions.times import utc_timestamp
@@ -269,6 +270,28 @@ def fill_invoice_no_without_fanout(lines: DataFrame, lookup_from: DataFrame | No
     )
 
 
+def fanout_impact_by_month(lines: DataFrame, lookup_from: DataFrame | None = None) -> DataFrame:
+    """(sale_month, lines, added_lines, revenue, added_revenue): what `fill_invoice_no` adds by repeating lines.
+
+    A line appears once for each invoice with its time and customer. So the
+    added rows follow from two counts per time and customer, lines and
+    invoices, and no line is repeated to count it.
+    """
+    key = ["InvoiceDate", "CustomerID"]
+    amount = F.coalesce(exact_sum(F.col("Quantity") * F.col("UnitPrice")), F.lit(0)).cast("decimal(26,4)")
+    totals = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), amount.alias("amount"))
+    lookup = invoice_lookup(lines if lookup_from is None else lookup_from)
+    invoices = lookup.groupBy(F.col("_lookup_date").alias(key[0]), F.col("_lookup_customer").alias(key[1])).agg(F.count(F.lit(1)).alias("invoices"))
+    more = F.greatest(F.coalesce("invoices", F.lit(1)) - 1, F.lit(0))
+    counted = totals.join(invoices, key, "left").withColumn("more", more)
+    return counted.groupBy(F.date_format("InvoiceDate", "yyyy-MM").alias("sale_month")).agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("n") * F.col("more")).alias("added_lines"),
+        F.sum("amount").cast("double").alias("revenue"),
+        F.sum(F.col("amount") * F.col("more").cast("decimal(11,0)")).cast("double").alias("added_revenue"),
+    )
+
+
 # ---------------------------------------------------------------- the whole stage
 
 

@@ -179,6 +179,20 @@ FILL_INVOICE_NO = (
     "WITH " + TYPED_CTE.strip() + "," + FILLS_CTE + "," + REPAIR_CTE + "," + DESCRIBED_CTE + "," + LOOKUP_CTE + ","
     + NUMBERED_CTE + "\nSELECT * FROM numbered"
 )
+# The two fills are compared row by row.
+FANOUT_IMPACT_BY_MONTH = (
+    "WITH " + TYPED_CTE.strip() + "," + FILLS_CTE + "," + REPAIR_CTE + "," + DESCRIBED_CTE + "," + LOOKUP_CTE + ","
+    + NUMBERED_CTE + """,
+rows_of AS (
+  SELECT 0 AS after, InvoiceDate, CAST(CAST(Quantity AS DOUBLE) * UnitPrice AS DECIMAL(22,4)) AS amount FROM described
+  UNION ALL SELECT 1, InvoiceDate, CAST(CAST(Quantity AS DOUBLE) * UnitPrice AS DECIMAL(22,4)) FROM numbered
+)
+SELECT strftime(InvoiceDate, '%Y-%m') AS sale_month, count(*) FILTER (after = 0) AS lines,
+       count(*) FILTER (after = 1) - count(*) FILTER (after = 0) AS added_lines,
+       CAST(coalesce(sum(amount) FILTER (after = 0), 0) AS DOUBLE) AS revenue,
+       CAST(coalesce(sum(amount) FILTER (after = 1), 0) - coalesce(sum(amount) FILTER (after = 0), 0) AS DOUBLE) AS added_revenue
+FROM rows_of GROUP BY 1"""
+)
 FILL_INVOICE_NO_NO_FANOUT = (
     "WITH " + TYPED_CTE.strip() + "," + FILLS_CTE + "," + REPAIR_CTE + "," + DESCRIBED_CTE + "," + LOOKUP_CTE + ","
     + NUMBERED_WITHOUT_FANOUT_CTE + "\nSELECT * FROM numbered"

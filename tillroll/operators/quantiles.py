@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tillroll.config import RFM_QUANTILES
 
 
-def _long_format(table: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def _long_format(table: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
-    return table.select(F.explode(pairs).alias("kv")).select("kv.metric", "kv.value").filter(F.col("value").isNotNull())
+    return table.select(*by, F.explode(pairs).alias("kv")).select(*by, "kv.metric", "kv.value").filter(F.col("value").isNotNull())
 
 
 def _bucket(value: Column) -> Column:
@@ -37,26 +37,29 @@ def exact_quantiles(
     table: DataFrame,
     metrics: Sequence[str],
     quantiles: Sequence[float] = RFM_QUANTILES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """(metric, q, cut): for each metric and level q, the smallest value with at least q x n values <= it.
 
-    NULLs are ignored; a metric without values gives no rows.
+    With `by`, the cuts are taken in each group of these columns, which come
+    first in the result. NULLs are ignored; a metric without values gives no rows.
     """
-    counts = _long_format(table, metrics).groupBy("metric", "value").agg(F.count(F.lit(1)).alias("c"))
+    group = [*by, "metric"]
+    counts = _long_format(table, metrics, by).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("c"))
     ranged = counts.withColumn("_part", _bucket(F.col("value")))
-    local_order = Window.partitionBy("_part", "metric").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local_order = Window.partitionBy("_part", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("c").over(local_order))
     # One row per (bucket, metric): the bucket's count and the counts of all
     # lower buckets of the same metric.
-    part_totals = local.groupBy("_part", "metric").agg(F.sum("c").alias("_part_total"))
-    before = Window.partitionBy("metric").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_totals = local.groupBy("_part", *group).agg(F.sum("c").alias("_part_total"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         "_part",
-        "metric",
+        *group,
         F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_total").over(Window.partitionBy("metric")).alias("_n"),
+        F.sum("_part_total").over(Window.partitionBy(*group)).alias("_n"),
     )
-    cumulative = local.join(F.broadcast(offsets), ["_part", "metric"]).withColumn(
+    cumulative = local.join(F.broadcast(offsets), ["_part", *group]).withColumn(
         "_cum", F.col("_offset") + F.col("_local")
     )
     hits = F.array(
@@ -69,9 +72,9 @@ def exact_quantiles(
         ]
     )
     return (
-        cumulative.select("metric", "value", F.explode(hits).alias("q"))
+        cumulative.select(*group, "value", F.explode(hits).alias("q"))
         .filter(F.col("q").isNotNull())
-        .select("metric", "q", F.col("value").alias("cut"))
+        .select(*group, "q", F.col("value").alias("cut"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_decimal_double, parse_invoice_time, parse_truncated_int
@@ -90,3 +90,49 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
     quarantined = checked.filter(F.size("reasons") > 0)
     return accepted, quarantined
+
+
+def _lowest_marks(runs: DataFrame) -> DataFrame:
+    """(day, after, until, lowest): for lines that arrived after `after` and by `until`, the lowest mark of all runs that could read them.
+
+    Marks are microseconds; a run that reads everything has the lowest there
+    is. A period has a row for each of its days, so that a line finds it by
+    its day; the first period reaches back without end and is found at its last day.
+    """
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.unix_micros(F.max("high_water_mark").over(earlier))
+    everything = F.lit(-(1 << 63))
+    marks = runs.select("started_at", F.when(F.col("job") == "initial_setup", everything).otherwise(F.coalesce(mark, everything)).alias("mark"))
+    steps = marks.groupBy("started_at").agg(F.min("mark").alias("mark"))
+    later = Window.orderBy(F.desc("started_at")).rowsBetween(Window.unboundedPreceding, 0)
+    steps = steps.select(
+        F.lag("started_at").over(Window.orderBy("started_at")).alias("after"),
+        F.col("started_at").alias("until"),
+        F.min("mark").over(later).alias("lowest"),
+    )
+    days = F.sequence(F.to_date(F.coalesce("after", "until")), F.to_date("until"))
+    return steps.select(F.explode(days).alias("day"), "*")
+
+
+def missed_by_refresh(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Raw lines that no successful run has read and the next refresh will not read, with the reason 'late' or 'undated'.
+
+    A refresh reads lines dated after the largest mark of the runs before it,
+    an initial setup reads all, and neither reads lines that arrived after its
+    start. Of the runs that started after a line arrived, the one with the
+    lowest mark decides, and that mark is looked up by arrival time. Repeated
+    lines stay repeated; without a successful run that left a mark nothing is missed.
+    """
+    done = runs.filter(F.col("status") == "succeeded")
+    last = done.agg(F.unix_micros(F.max("high_water_mark"))).scalar()
+    steps = _lowest_marks(done)
+    # Lines from before the first run belong to the first period.
+    first_day = steps.agg(F.min("day")).scalar()
+    dated = F.unix_micros(parse_invoice_time("InvoiceDate"))
+    lines = raw.withColumn("_dated", dated).filter((last.isNotNull()) & (F.col("_dated").isNull() | (F.col("_dated") <= last)))
+    arrived = lines.withColumn("_day", F.greatest(F.to_date("ingested_at"), first_day))
+    inside = (F.col("ingested_at") <= F.col("until")) & (F.col("after").isNull() | (F.col("ingested_at") > F.col("after")))
+    looked_up = arrived.join(steps, (F.col("_day") == F.col("day")) & inside, "left")
+    read = (F.col("lowest") == -(1 << 63)) | (F.col("_dated") > F.col("lowest"))
+    missed = looked_up.filter(~F.coalesce(read, F.lit(False)))
+    return missed.select(*raw.columns, F.when(F.col("_dated").isNull(), "undated").otherwise("late").alias("reason"))

@@ -57,3 +57,24 @@ checked AS (
   FROM raw
 )
 SELECT * FROM checked WHERE len(reasons) > 0"""
+
+# Every pair of a line and a run is tried.
+MISSED_BY_REFRESH = f"""
+WITH raw AS (
+  SELECT * REPLACE (timezone('UTC', ingested_at) AS ingested_at), {TIME_SQL} AS dated FROM invoice_lines
+),
+done AS (SELECT * FROM load_runs WHERE status = 'succeeded'),
+runs AS (
+  SELECT job, timezone('UTC', started_at) AS started_at,
+         (SELECT max(timezone('UTC', e.high_water_mark)) FROM done e WHERE e.run_id < r.run_id) AS mark
+  FROM done r
+),
+last AS (SELECT max(timezone('UTC', high_water_mark)) AS m FROM done)
+SELECT raw.* EXCLUDE (dated), CASE WHEN dated IS NULL THEN 'undated' ELSE 'late' END AS reason
+FROM raw, last
+WHERE last.m IS NOT NULL AND (dated IS NULL OR dated <= last.m)
+  AND NOT EXISTS (
+    SELECT 1 FROM runs
+    WHERE raw.ingested_at <= runs.started_at
+      AND (runs.job = 'initial_setup' OR runs.mark IS NULL OR coalesce(raw.dated > runs.mark, false))
+  )"""

@@ -8,7 +8,7 @@ the line-grain sales fact implement what the documentation describes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import ANONYMOUS_CUSTOMER
@@ -80,9 +80,8 @@ def stg_invoices(cleaned: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
-def stg_invoices_query(path: str) -> str:
-    """SQL for the same lines, read from the Parquet folder of the cleaned table."""
-    source = "parquet.`" + path.replace("`", "``") + "`"
+def stg_invoices_query(source: str) -> str:
+    """SQL for the same lines of `source`, a table's name or a Parquet folder as SQL names it."""
     columns = ", ".join(STAGED_COLUMNS)
     return f"SELECT {columns} FROM {source} WHERE CustomerID <> {ANONYMOUS_CUSTOMER} AND NOT isSpecialCode"
 
@@ -313,3 +312,54 @@ def line_grain_sales_fact(staged: DataFrame) -> DataFrame:
         paired.alias("is_return_processed"),
         status.alias("transaction_status"),
     )
+
+
+def allocate_returned_units(staged: DataFrame) -> DataFrame:
+    """(CustomerID, StockCode, return_invoice, sale_invoice, units): which purchase each returned unit came from.
+
+    A customer's lines of one code are taken in order of time, sales before
+    returns at equal times, then by invoice number. A return takes back the
+    oldest units that are still out; units beyond those have no sale_invoice.
+    Lines without a code or with a quantity of the wrong sign are ignored.
+
+    The units that are out are a running balance that never falls below zero:
+    the running total less its lowest value so far. The n-th unit taken back is
+    then the n-th unit sold, so sales and returns are laid along one line of
+    units, and every stretch between two ends belongs to the next sale and the
+    next return that end there or later. No sale meets a return in a join.
+    """
+    key = ["CustomerID", "StockCode"]
+    sale = ~F.col("IsCorrection")
+    moved = staged.filter(F.col("StockCode").isNotNull() & F.when(sale, F.col("Quantity") > 0).otherwise(F.col("Quantity") < 0))
+    lines = moved.groupBy(*key, "InvoiceDate", "IsCorrection", "InvoiceNo").agg(F.sum("Quantity").alias("change"))
+    order = Window.partitionBy(*key).orderBy("InvoiceDate", "IsCorrection", "InvoiceNo")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    sold = F.sum(F.when(sale, F.col("change")).otherwise(0)).over(so_far)
+    totals = lines.withColumn("total", F.sum("change").over(so_far)).withColumn("sold", sold)
+    out = F.col("total") - F.least(F.lit(0), F.min("total").over(so_far))
+    taken = totals.withColumn("taken", F.col("sold") - out)
+    taken = taken.withColumn("own_taken", F.col("taken") - F.lag("taken", 1, 0).over(order))
+
+    # Ends of sales and of what returns took on one line of units (known), and of what they did not find on another.
+    end = lambda known, at, sold_by, returned_by: F.struct(
+        F.lit(known).alias("known"), at.alias("end"), sold_by.alias("sale_invoice"), returned_by.alias("return_invoice")
+    )
+    number, nothing = F.col("InvoiceNo"), F.lit(None).cast("string")
+    beyond = F.col("sold") - F.col("total") - F.col("taken")
+    ends = F.array(
+        F.when(sale, end(True, F.col("sold"), number, nothing)),
+        F.when(~sale & (F.col("own_taken") > 0), end(True, F.col("taken"), nothing, number)),
+        F.when(~sale & (-F.col("change") > F.col("own_taken")), end(False, beyond, nothing, number)),
+    )
+    marks = taken.select(*key, F.explode(F.array_compact(ends)).alias("m")).select(*key, "m.*")
+    marks = marks.groupBy(*key, "known", "end").agg(F.max("sale_invoice").alias("sale_invoice"), F.max("return_invoice").alias("return_invoice"))
+    backwards = Window.partitionBy(*key, "known").orderBy(F.desc("end"))
+    here_or_later = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = marks.select(
+        *key,
+        F.last("return_invoice", ignorenulls=True).over(here_or_later).alias("return_invoice"),
+        F.last("sale_invoice", ignorenulls=True).over(here_or_later).alias("sale_invoice"),
+        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("units"),
+    )
+    taken_back = stretches.filter(F.col("return_invoice").isNotNull())
+    return taken_back.groupBy(*key, "return_invoice", "sale_invoice").agg(F.sum("units").alias("units"))

@@ -9,7 +9,7 @@ the main plan, so nothing passes through Python and no table is cross-joined.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,17 +91,31 @@ def rfm_quartiles(metrics: DataFrame, quantiles: Sequence[float] = RFM_QUANTILES
     return approx_quantiles(metrics, METRICS, quantiles)
 
 
-def cut_points(cuts: DataFrame, quantiles: Sequence[float] = RFM_QUANTILES) -> Column:
-    """All cut points as one struct-valued scalar subquery (fields '<metric>_<i>'), evaluated once."""
-    fields = [
+def cut_fields(quantiles: Sequence[float] = RFM_QUANTILES) -> list[Column]:
+    """Aggregates that put the rows (metric, q, cut) into one row of columns '<metric>_<i>'."""
+    return [
         F.max(F.when((F.col("metric") == m) & (F.col("q") == F.lit(float(q))), F.col("cut"))).alias(f"{m}_{i}")
         for m in METRICS
         for i, q in enumerate(quantiles)
     ]
-    row = cuts.agg(*fields)
+
+
+def cut_points(cuts: DataFrame, quantiles: Sequence[float] = RFM_QUANTILES) -> Column:
+    """All cut points as one struct-valued scalar subquery (fields '<metric>_<i>'), evaluated once."""
+    row = cuts.agg(*cut_fields(quantiles))
     return row.select(F.struct(*row.columns)).scalar()
 
 
+def tier_columns(cut: Callable[[str], Column], quantiles: Sequence[float] = RFM_QUANTILES) -> list[Column]:
+    """R_tier, F_tier and M_tier of the metric columns; `cut` gives the cut point of a name '<metric>_<i>'."""
+    cuts = lambda metric: [cut(f"{metric}_{i}") for i in range(len(quantiles))]
+    return [
+        _tier(F.col("recency"), cuts("recency"), reverse=True).alias("R_tier"),
+        _tier(F.col("frequency"), cuts("frequency"), reverse=False).alias("F_tier"),
+        _tier(F.col("monetary"), cuts("monetary"), reverse=False).alias("M_tier"),
+    ]
+
+
 def _tier(value: Column, cuts: list[Column], reverse: bool) -> Column:
     labels = [4, 3, 2, 1] if reverse else [1, 2, 3, 4]
     expr = F.when(value <= cuts[0], F.lit(labels[0]))
@@ -116,24 +130,23 @@ def rfm_tiers(metrics: DataFrame, cuts: DataFrame, quantiles: Sequence[float] =
     A NULL metric falls through every comparison to the last tier.
     """
     points = cut_points(cuts, quantiles)
-    per_metric = {m: [points[f"{m}_{i}"] for i in range(len(quantiles))] for m in METRICS}
-    return metrics.select(
-        *METRIC_COLUMNS,
-        _tier(F.col("recency"), per_metric["recency"], reverse=True).alias("R_tier"),
-        _tier(F.col("frequency"), per_metric["frequency"], reverse=False).alias("F_tier"),
-        _tier(F.col("monetary"), per_metric["monetary"], reverse=False).alias("M_tier"),
-    )
+    return metrics.select(*METRIC_COLUMNS, *tier_columns(lambda name: points[name], quantiles))
 
 
-def rfm_segments(tiers: DataFrame, labels: Mapping[str, Sequence[str]] = RFM_SEGMENTS, other: str = OTHER_SEGMENT) -> DataFrame:
-    """RFM_Score: the three tier digits; RFM_Segment: its label, `other` when the score is not listed."""
+def with_segments(tiers: DataFrame, labels: Mapping[str, Sequence[str]] = RFM_SEGMENTS, other: str = OTHER_SEGMENT) -> DataFrame:
+    """Add RFM_Score, the three tier digits, and RFM_Segment, its label or `other` when the score is not listed."""
     score = F.concat(F.col("R_tier").cast("string"), F.col("F_tier").cast("string"), F.col("M_tier").cast("string"))
     segment = None
     for label, scores in labels.items():
         cond = F.col("RFM_Score").isin(*scores)
         segment = F.when(cond, F.lit(label)) if segment is None else segment.when(cond, F.lit(label))
     segment = F.lit(other) if segment is None else segment.otherwise(F.lit(other))
-    return tiers.withColumn("RFM_Score", score).withColumn("RFM_Segment", segment).select(*SEGMENT_COLUMNS)
+    return tiers.withColumn("RFM_Score", score).withColumn("RFM_Segment", segment)
+
+
+def rfm_segments(tiers: DataFrame, labels: Mapping[str, Sequence[str]] = RFM_SEGMENTS, other: str = OTHER_SEGMENT) -> DataFrame:
+    """The tier table with each customer's score and segment (see `with_segments`)."""
+    return with_segments(tiers, labels, other).select(*SEGMENT_COLUMNS)
 
 
 def rfm_table(cleaned: DataFrame, exact: bool = True, scale: int = MONEY_SCALE) -> DataFrame:

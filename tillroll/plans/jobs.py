@@ -100,9 +100,17 @@ def materialize_models(
     kind, row_count) read back from the published relations, and the relations.
     """
     restore_folder(spark, cleaned_path)
-    models = reporting_models(read_cleaned(spark, cleaned_path), rfm)
+    source = "parquet.`" + cleaned_path.replace("`", "``") + "`"
+    return _publish_models(spark, read_cleaned(spark, cleaned_path), source, location_root, rfm)
+
+
+def _publish_models(
+    spark: SparkSession, cleaned: DataFrame, source: str, location_root: str, rfm: DataFrame | None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Publish the models of `cleaned`, which SQL reads as `source`."""
+    models = reporting_models(cleaned, rfm)
     published: dict[str, DataFrame] = {}
-    published["stg_invoices"] = publish_view(spark, "stg_invoices", returns.stg_invoices_query(cleaned_path))
+    published["stg_invoices"] = publish_view(spark, "stg_invoices", returns.stg_invoices_query(source))
     published["fct_returns_analysis"] = replace_table(models["fct_returns_analysis"], "fct_returns_analysis", location_root)
     clean_sales = returns.clean_sales_fact(published["stg_invoices"], published["fct_returns_analysis"])
     published["fct_clean_sales"] = replace_table(clean_sales, "fct_clean_sales", location_root)
@@ -129,6 +137,27 @@ def build_reporting_models(spark: SparkSession, cleaned_path: str, location_root
     return report
 
 
+def warehouse_rebuild_job(
+    spark: SparkSession, raw: str, terms_path: str, location_root: str, summary_path: str, raw_format: str = "table"
+) -> DataFrame:
+    """Rebuild the whole warehouse from a named raw table: cleaned lines, customer segments and all reporting models.
+
+    `raw` is a catalog table's name or, with `raw_format` 'query', a SQL query.
+    `cleaned` and `rfm` become tables, and everything after them is built from
+    the tables as published. Every table switches to complete new contents, so
+    a stop leaves each one old or new, and a rerun brings all into step. The
+    declared checks write their summary to `summary_path` and stop nothing.
+    Returns (relation, kind, row_count) of the eleven relations as read back.
+    """
+    lines = fitted_cleaning_job(spark, terms_path).transform(scan_table(spark, raw, raw_format))
+    cleaned = replace_table(lines, "cleaned", location_root)
+    segments = replace_table(rfm_table(cleaned), "rfm", location_root)
+    report, published = _publish_models(spark, cleaned, "cleaned", location_root, segments)
+    publish_folder(quality.quality_summary(published), summary_path)
+    first = row_counts({"cleaned": cleaned, "rfm": segments}, "relation").withColumn("kind", F.lit("table"))
+    return first.select("relation", "kind", "row_count").union(report)
+
+
 # ---------------------------------------------------------------- incremental refresh
 
 

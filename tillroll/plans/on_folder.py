@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import ACCEPTED_COUNTRIES
-from tillroll.operators import analytics, cleaning, features, marts, quality, raw_reports, returns, rfm
+from tillroll.operators import analytics, cleaning, customer_history, features, marts, quality, raw_reports, returns, rfm
 from tillroll.plans import jobs
 from tillroll.plans.stages import fitted_cleaning_job, save_and_reload
 from tillroll.session import run_dir, use_utc
-from tillroll.sources import sinks, tables
+from tillroll.sources import exports, sinks, tables
 from tillroll.streaming import jobs as streams
 
 
@@ -63,6 +63,11 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.sink_parquet(cleaned, target)
 
 
+def export_cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned lines as CSV, read back."""
+    return exports.export_table(cleaned_lines(spark, folder), f"{run_dir(spark, 'export')}/cleaned", "csv")
+
+
 def load_table(spark: SparkSession, folder: str) -> DataFrame:
     work = run_dir(spark, "load_table")
     sinks.sink_parquet(cleaned_lines(spark, folder), f"{work}/cleaned_files")
@@ -141,6 +146,10 @@ def fill_invoice_no_no_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.fill_invoice_no_without_fanout(fill_description(spark, folder))
 
 
+def fanout_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.fanout_impact_by_month(fill_description(spark, folder))
+
+
 def flag_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.flag_corrections(fill_invoice_no(spark, folder))
 
@@ -244,6 +253,10 @@ def match_returns_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     return returns.match_returns_one_to_one(stg_invoices(spark, folder))
 
 
+def allocate_returned_units(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.allocate_returned_units(stg_invoices(spark, folder))
+
+
 def fct_clean_sales_line_grain(spark: SparkSession, folder: str) -> DataFrame:
     return returns.line_grain_sales_fact(stg_invoices(spark, folder))
 
@@ -300,6 +313,21 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return marts.revenue_reconciliation(cleaned_lines(spark, folder))
 
 
+# ---------------------------------------------------------------- customers over time
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_history.segment_migration(cleaned_lines(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_history.customer_lifetime_value(cleaned_lines(spark, folder))
+
+
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_history.churn_risk(cleaned_lines(spark, folder))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -338,6 +366,10 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.late_arrival_report(raw_lines(spark, folder))
 
 
+def missed_by_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.missed_by_refresh(raw_lines(spark, folder), tables.read_runs(spark, _path(folder, "load_runs")))
+
+
 def fanout_invoice_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.fanout_invoice_pairs(_typed(spark, folder))
 

@@ -11,7 +11,7 @@ library never deletes data it did not create in the same run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def read_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files of a folder; other files there (markers, logs) are ignored."""
+    """The Parquet files of a published folder; other files there (markers, logs) are ignored."""
+    restore_folder(spark, folder)
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
 
 
@@ -58,19 +59,18 @@ def restore_folder(spark: SparkSession, path: str) -> None:
             return
 
 
-def publish_folder(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet folder at `path` with `df`, and read it back.
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace the folder at `path` with what `write` puts into the folder it is given.
 
-    The data goes to a sibling staging folder first. When it is complete, the
-    old folder is renamed aside (kept as `<path>.replaced-<run>`) and the
-    staging folder renamed to `path`. Readers never see a partial write. After
-    a stop between the two renames `restore_folder` completes the switch.
+    That is a sibling staging folder. When it is complete, the old folder is
+    renamed aside (kept as `<path>.replaced-<run>`) and the staging folder
+    renamed to `path`. Readers never see a partial write. After a stop between
+    the two renames `restore_folder` completes the switch.
     """
-    spark = df.sparkSession
     restore_folder(spark, path)
     run = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{run}"
-    df.write.mode("errorifexists").parquet(staging)
+    write(staging)
     fs, target, jvm = _fs_and_path(spark, path.rstrip("/"))
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(target):
@@ -79,7 +79,12 @@ def publish_folder(df: DataFrame, path: str) -> DataFrame:
             raise RuntimeError(f"could not move {path} aside")
     if not fs.rename(staged, target):
         raise RuntimeError(f"could not publish {staging} as {path}")
-    return spark.read.parquet(path)
+
+
+def publish_folder(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet folder at `path` with `df` (see `replace_folder`), and read it back."""
+    replace_folder(df.sparkSession, path, df.write.mode("errorifexists").parquet)
+    return df.sparkSession.read.parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, location_root: str) -> DataFrame:
@@ -87,7 +92,8 @@ def replace_table(df: DataFrame, name: str, location_root: str) -> DataFrame:
 
     The rows are written to a new folder under `location_root`; an existing
     table is then pointed at it (ALTER TABLE ... SET LOCATION), a new one is
-    created there. The table never holds a partial load.
+    created there. The table never holds a partial load. If the columns have
+    changed, the new table is complete under another name before the old one goes.
     """
     spark = df.sparkSession
     folder = f"{location_root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
@@ -98,7 +104,11 @@ def replace_table(df: DataFrame, name: str, location_root: str) -> DataFrame:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
             spark.catalog.refreshTable(name)
             return spark.table(name)
+        new = f"{name}_{uuid.uuid4().hex[:12]}"
+        spark.catalog.createTable(new, path=folder, source="parquet")
         spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        return spark.table(name)
     spark.catalog.createTable(name, path=folder, source="parquet")
     return spark.table(name)
 

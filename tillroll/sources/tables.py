@@ -24,13 +24,13 @@ def read_table(
 
     Formats that find their data by options alone, such as a warehouse
     connector's table or query, take None as path. With the format `table`,
-    `path` is the name of a catalog table.
+    `path` is the name of a catalog table, and with `query` a SQL query.
 
     With a declared schema a missing column reads as NULL and an extra stored
     column is ignored; nothing is inferred from the data.
     """
-    if fmt == "table":
-        table = spark.table(path)
+    if fmt in ("table", "query"):
+        table = spark.table(path) if fmt == "table" else spark.sql(path)
         stored = set(table.columns)
         of = lambda f: F.col(f.name) if f.name in stored else F.lit(None).cast(f.dataType).alias(f.name)
         return table if schema is None else table.select(*map(of, schema.fields))
