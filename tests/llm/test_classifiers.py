@@ -54,3 +54,17 @@ def test_codewords_differ_in_several_bits():
         code = language_id.codewords(n)
         apart = min((code[i] != code[j]).sum() for i in range(n) for j in range(i))
         assert apart >= (1 if n == 2 else 2 if n == 3 else 4)
+
+
+def test_signs_that_are_no_letters_and_a_rare_language(spark):
+    random.seed(5)
+    sounds = {"aa": ["ka", "ta", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["eau", "oix", "que"]}
+    text = lambda lang: " ".join("".join(random.choices(sounds[lang], k=3)) for _ in range(20))
+    rows = [(i, text("aa" if i % 2 else "bb"), "aa" if i % 2 else "bb") for i in range(600)]
+    rows += [(i, text("cc"), "cc") for i in range(600, 612)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs, texts_each=40)
+    assert model.languages == ["aa", "bb", "cc"]
+    new = spark.createDataFrame([(text("cc"),), ("½ ² ①",), ("Ⅷ 12 _",), ("ª",)], "text string")
+    got = [r[0].lang for r in new.select(language_id.language(model, F.col("text"))).collect()]
+    assert got[:3] == ["cc", "und", "und"] and got[3] != "und"

@@ -46,3 +46,14 @@ def test_rules_separate_labels_and_reject_nothing_without_them(spark):
     assert judged.where((F.col("bad") == 1) != F.col("rejected_by").isNotNull()).count() <= 6
     assert q.learn_rules(statistics.limit(0), F.col("bad") == 1) == []
     assert q.judge(statistics, []).where("rejected_by is not null").count() == 0
+
+
+def test_a_rule_needs_few_rows_if_all_are_bad(spark):
+    random.seed(2)
+    words = lambda n: " ".join(random.choice(["some", "plain", "words"]) for _ in range(n))
+    texts = [(i, words(30 + i % 20) + (" %%% ### ***" if i % 14 == 0 else ""), int(i % 14 == 0)) for i in range(400)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, bad int")
+    statistics = q.document_statistics(rows).join(rows.select("doc_id", "bad"), "doc_id")
+    rules = q.learn_rules(statistics, F.col("bad") == 1)
+    assert q.judge(statistics, rules).where((F.col("bad") == 1) != F.col("rejected_by").isNotNull()).count() == 0
+    assert q._lower_end(1.0, 7) > 0.8 > q._lower_end(1.0, 3)

@@ -8,19 +8,17 @@ bit counts by the classifier's loss, so a few wrong bits do no harm.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_features import LETTERS_SIZE, collected, letters
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -70,12 +68,17 @@ class LanguageCodes:
         return fit / fit.sum(axis=1, keepdims=True)
 
 
-def fit(docs: DataFrame, most_texts: int = 3000, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> LanguageCodes:
-    """Learn the languages of `docs` from at most `most_texts` of them, chosen by a hash of their id. Null languages are ignored."""
+def fit(docs: DataFrame, texts_each: int = 750, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> LanguageCodes:
+    """Learn the languages of `docs` from at most `texts_each` documents of each, chosen by a hash of their id.
+
+    So a rare language is learned as well as a common one. Rows that repeat an
+    id in one language count as one document. Null languages and texts are ignored.
+    """
     known = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"), F.col(lang_column).alias("_lang"))
     known = known.where("_lang is not null and _text is not null")
-    chosen = known.select("_id").distinct().orderBy(F.xxhash64("_id"), "_id").limit(most_texts)
-    x, y = collected(known.join(F.broadcast(chosen), "_id"), "_text", "_lang", letters)
+    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
+    chosen = known.select("_id", "_lang").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts_each)
+    x, y = collected(known.join(F.broadcast(chosen), ["_id", "_lang"]), "_text", "_lang", letters)
     languages = sorted(set(y))
     code = codewords(len(languages))
     if not code.size:
@@ -100,7 +103,7 @@ def language(model: LanguageCodes, text: Column, clear: float = 0.6) -> Column:
             part = list(texts[start : start + 512])
             shares = model.shares(np.stack([letters(t or b"") for t in part])) if model.languages else None
             for k, t in enumerate(part):
-                if shares is None or not _LETTER.search((t or b"").decode("utf-8", "replace")):
+                if shares is None or not any(map(str.isalpha, (t or b"").decode("utf-8", "replace"))):
                     rows.append((UNKNOWN, 0.0, True))
                 else:
                     best = int(shares[k].argmax())

@@ -153,15 +153,21 @@ def _best_threshold(rows: DataFrame, cuts: dict[str, list[float]], bad: int, goo
     return best
 
 
+def _lower_end(share: float, n: float) -> float:
+    """The lowest true share that one standard deviation of chance turns into `share` of `n` rows."""
+    return (share + 1 / (2 * n) - math.sqrt(share * (1 - share) / n + 1 / (4 * n * n))) / (1 + 1 / n)
+
+
 def learn_rules(
-    statistics: DataFrame, bad: Column, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.9, least_rows: int = 10
+    statistics: DataFrame, bad: Column, most_rules: int = 8, most_conditions: int = 3, precision: float = 0.9, sure: float = 0.8
 ) -> list[Rule]:
     """Rules that reject rows where `bad` is true, in the order in which they apply.
 
     A third of the rows, by a hash, is set aside for pruning. A rule is kept if
-    there at least `precision` of what it covers is bad; learning ends when no
-    such rule covers at least `least_rows` more bad rows. No rows, or labels of
-    one kind, give no rules.
+    there at least `precision` of what it covers is bad, and if that share is
+    above `sure` even at the lower end of what chance allows, which takes more
+    rows the more of them are good. Learning ends at the first rule that fails.
+    No rows, or labels of one kind, give no rules.
     """
     aside = F.pmod(F.xxhash64(*FEATURES), F.lit(3)) == 0
     rows = saved(statistics.where(bad.isNotNull()).select(*FEATURES, bad.cast("int").alias("bad"), aside.alias("aside")))
@@ -189,7 +195,7 @@ def learn_rules(
         found = [x or 0 for x in left.where("aside").agg(*sums).first()]
         scored = [((b - g) / max(1, b + g), b, -k, b / max(1, b + g)) for k, (b, g) in enumerate(zip(found[::2], found[1::2], strict=True))]
         _, n, k, share = max(scored)
-        if n < least_rows or share < precision:
+        if not n or share < precision or _lower_end(share, n / share) < sure:
             break
         rules.append(options[-k])
     return rules
