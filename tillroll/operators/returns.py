@@ -152,14 +152,15 @@ def fct_returns_analysis(cleaned: DataFrame) -> DataFrame:
 def clean_sales_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Sale lines joined to the returns fact by invoice, keeping facts not marked 'unmatched_return'.
 
-    A sale line appears once per kept fact row of its invoice, and once with a
-    NULL status when its invoice has no fact row at all.
+    `fact` is the returns fact of the same staged lines, so every invoice of a
+    sale has a row there. A sale line appears once per kept fact row of its
+    invoice, and once with a NULL status when it has no invoice number.
     """
     sales = staged.filter(~F.col("IsCorrection")).select(*SALE_LINE_COLUMNS)
     same_invoice = F.col("InvoiceNo") == F.col("transaction_id")
     kept = fact.filter(F.col("transaction_status") != "unmatched_return").select("transaction_id", "transaction_status")
     returned = sales.join(kept, same_invoice).select(*SALE_LINE_COLUMNS, F.lit(True).alias("is_return_processed"), "transaction_status")
-    unknown = sales.join(fact.select("transaction_id"), same_invoice, "left_anti")
+    unknown = sales.filter(F.col("InvoiceNo").isNull())
     nothing = F.lit(None).cast("string").alias("transaction_status")
     return returned.unionByName(unknown.select("*", F.lit(False).alias("is_return_processed"), nothing))
 
