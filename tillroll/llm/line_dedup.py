@@ -15,9 +15,9 @@ parities, of which an edit changes only a few.
 A long line may also have some changed words. If at most a tenth of the words
 of two lines differ, at least half of all runs of five words stand in both. Each
 line looks up the runs that start at words chosen by hash, a handful however
-long it is. A line is first compared with the earliest line that it
-meets at a run, which settles large groups of copies, and with the other ones
-only if that one is too far.
+long it is. A line is first compared with one line, the first holder
+of most of its runs, which settles large groups of copies, and with the other
+ones only if that one is too far.
 
 Everything here is a DataFrame expression; documents are only shuffled by
 their id, lines as hashes.
@@ -265,13 +265,11 @@ def _with_changed_words(fresh: DataFrame, with_line: Callable[[DataFrame, str],
         # Different words can share a character, but hardly under both seeds.
         return lines.where(few_changes(0) & few_changes(1)).select("b").distinct()
 
-    # Most lines of a group of copies are near its first line, which is one pair for each.
-    settled = _written(close(met(earliest, later).groupBy("b").agg(F.min("a").alias("a"))), "near-the-first")
-    for others in (earliest, earlier):
-        left = later.join(settled, F.col("y.b") == settled["b"], "left_anti")
-        more = _written(close(met(others, left).distinct()), "near-another")
-        settled = settled.union(more)
-    return settled
+    # Most lines of a group of copies are near the first holder of most of their runs, which is one pair for each.
+    shares = met(earliest, later).groupBy("a", "b").agg(F.count(F.lit(1)).alias("runs"))
+    settled = _written(close(shares.groupBy("b").agg(F.max(F.struct("runs", "a")).alias("most")).select("most.a", "b")), "near-the-first")
+    left = later.join(settled, F.col("y.b") == settled["b"], "left_anti")
+    return settled.union(close(met(earlier, left).distinct()))
 
 
 def line_decisions(
