@@ -15,9 +15,9 @@ parities, of which an edit changes only a few.
 A long line may also have some changed words. If at most a tenth of the words
 of two lines differ, at least half of all runs of five words stand in both. Each
 line looks up the runs that start at words chosen by hash, a handful however
-long it is. A line is first compared with one line, the first holder
-of most of its runs, which settles large groups of copies, and with the other
-ones only if that one is too far.
+long it is. A line is first compared with the first holder of most of its runs,
+which settles large groups of copies, and with other lines only if that one is
+too far.
 
 Everything here is a DataFrame expression; documents are only shuffled by
 their id, lines as hashes.
