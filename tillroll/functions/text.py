@@ -49,13 +49,13 @@ _WORD_CHAR = r"[\p{L}\p{Nd}]"
 def whole_word_pattern(terms: list[str]) -> str:
     """One Java regular expression matching any term as a whole word or phrase.
 
-    A term edge that is a letter or digit must not touch another letter or digit;
-    edges that are punctuation (such as '?') match anywhere. Terms are quoted
-    literally. The pattern is a literal, so Spark compiles it once.
+    No letter or digit may touch the term on either side; a term without letters
+    and digits (such as '?') matches anywhere. Terms are quoted literally. The pattern is a literal, so Spark compiles it once.
     """
     pieces = []
     for term in terms:
-        before = f"(?<!{_WORD_CHAR})" if term and _word_char(term[0]) else ""
-        after = f"(?!{_WORD_CHAR})" if term and _word_char(term[-1]) else ""
+        wordy = any(map(_word_char, term))
+        before = f"(?<!{_WORD_CHAR})" if wordy else ""
+        after = f"(?!{_WORD_CHAR})" if wordy else ""
         pieces.append(before + _java_quote(term) + after)
     return "|".join(pieces) if pieces else "(?!)"

@@ -16,7 +16,7 @@ fill key: adaptive execution splits skewed join partitions instead.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,23 +144,26 @@ def fill_description(lines: DataFrame, donors_from: DataFrame | None = None) ->
 # ---------------------------------------------------------------- descriptions
 
 
-def with_problem_flag(lines: DataFrame, terms: DataFrame, whole_words: bool = False, name: str = "is_problem") -> DataFrame:
-    """Add `name`: true for a note or bare number instead of a product name, NULL for a NULL description.
+def note_test(terms: DataFrame, whole_words: bool = False) -> Callable[[Column], Column]:
+    """The test whether a description is a note or a bare number instead of a product name; NULL for NULL.
 
     A description is a note when its lower-case form contains a term of the
     vocabulary (inside words too, unless `whole_words`), and a bare number when
-    it is only ASCII digits. The vocabulary is read once, when the plan is built.
+    it is only ASCII digits. The vocabulary is read once, when this is called.
     """
-    lowered = lines.withColumn("_lower_description", F.lower("Description"))
     words = read_terms(terms)
-    low = F.col("_lower_description")
-    noted = low.rlike(whole_word_pattern(words)) if whole_words else contains_any_term(low, words)
-    return lowered.withColumn(name, all_ascii_digits(F.col("Description")) | noted).drop("_lower_description")
+    pattern = whole_word_pattern(words) if whole_words else None
+
+    def is_note(description: Column) -> Column:
+        low = F.lower(description)
+        return all_ascii_digits(description) | (low.rlike(pattern) if pattern else contains_any_term(low, words))
+
+    return is_note
 
 
 def classify_descriptions(lines: DataFrame, terms: DataFrame, whole_words: bool = False) -> DataFrame:
-    """Add is_problem (see `with_problem_flag`)."""
-    return with_problem_flag(lines, terms, whole_words)
+    """Add is_problem (see `note_test`)."""
+    return lines.withColumn("is_problem", note_test(terms, whole_words)(F.col("Description")))
 
 
 def extract_stock_code(lines: DataFrame) -> DataFrame:
@@ -197,14 +200,13 @@ def repair_descriptions(
     as', so that the description is refilled from the new code). Price and
     flags stay. NULL descriptions are dropped unless `keep_null_descriptions`.
 
-    Each line is read once. The catalogue can be built from an earlier frame
-    with the same stock codes and descriptions (`catalogue_from`), such as the
-    typed scan.
+    What becomes of a line depends on its description alone, so it is decided
+    once per spelling. The spellings can be read from an earlier frame with the
+    same stock codes, descriptions and known prices (`catalogue_from`), such as
+    the typed scan. A missing price is filled as `fill_unit_price` does.
     """
     source = lines if catalogue_from is None else catalogue_from
-    catalogue = description_catalogue(_description_pairs(source, terms, whole_words), F.col("_is_problem"))
-    matched = _with_recoding(_with_notes(lines, terms, whole_words), catalogue)
-    return _apply_recoding(matched, lines.columns, keep_null_descriptions)
+    return _repair_by_spelling(lines, _spellings(source, terms, whole_words), keep_null_descriptions)
 
 
 # ---------------------------------------------------------------- invoice numbers
@@ -295,6 +297,10 @@ def fanout_impact_by_month(lines: DataFrame, lookup_from: DataFrame | None = Non
 # ---------------------------------------------------------------- the whole stage
 
 
+def _invoice_defaults() -> dict[str, Column]:
+    return {"CustomerID": F.lit(ANONYMOUS_CUSTOMER), "InvoiceDate": utc_timestamp(UNKNOWN_TIME)}
+
+
 def _country_donors(marked: DataFrame, invoice_donors: DataFrame) -> DataFrame:
     """(CustomerID after the customer fill, Country) pairs, without joining the lines.
 
@@ -316,19 +322,10 @@ def _country_donors(marked: DataFrame, invoice_donors: DataFrame) -> DataFrame:
     return known.unionByName(unknown)
 
 
-def _with_notes(lines: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
+def _with_notes(lines: DataFrame, is_note: Callable[[Column], Column]) -> DataFrame:
     """Add _is_problem, whether the description is a note, and _code, its digits."""
-    flagged = with_problem_flag(lines, terms, whole_words, "_is_problem")
-    return flagged.withColumn("_code", ascii_digits(F.col("Description")))
-
-
-def _description_pairs(typed: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
-    """Distinct (StockCode, Description) pairs with the note flag and digits of the description.
-
-    Both depend on the description alone, so they are computed on the
-    distinct spellings, a catalogue-sized table, rather than on every line.
-    """
-    return _with_notes(typed.select("StockCode", "Description").distinct(), terms, whole_words)
+    d = F.col("Description")
+    return lines.withColumn("_is_problem", is_note(d)).withColumn("_code", ascii_digits(d))
 
 
 def _description_donors(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -355,104 +352,132 @@ def _description_donors(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
     return products.unionByName(recoded)
 
 
-def _with_recoding(marked: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Attach each note line's catalogue entry (matched on its digits) in side columns.
+def _spellings(typed: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
+    """One row per description: all that the price fill, the repair and the description fill need to know of it.
 
-    Only note lines are looked up. Product lines, the great majority, carry a key
-    that is no code and differs from line to line, so that a shuffled join
-    spreads them evenly. The catalogue holds one row per stock code, so the join
-    never repeats a line.
+    _price is the smallest known price; _stays whether its lines survive the
+    repair; _new_code the stock code that its lines are moved to, if any;
+    _new_description the catalogue's description of that code, NULL when the note
+    reads 'came coded as'; _refill what the description fill puts there then.
     """
-    no_code = F.concat(F.lit("-"), F.xxhash64("InvoiceNo", "StockCode", "Description").cast("string"))
-    codes = catalogue.filter(~F.col("_catalogue_code").startswith("-"))
-    key = F.when(F.col("_is_problem"), F.col("_code")).otherwise(no_code)
-    return marked.join(codes, key == codes["_catalogue_code"], "left")
+    is_note = note_test(terms, whole_words)
+    pairs = _with_notes(typed.select("StockCode", "Description").distinct(), is_note)
+    catalogue = description_catalogue(pairs, F.col("_is_problem"))
+    refills = peer_donors(_description_donors(pairs, catalogue), "StockCode", ["Description"])
+    entries = catalogue.join(refills, F.col("_catalogue_code") == F.col("StockCode"), "left").drop("StockCode")
+    prices = typed.filter(F.col("Description").isNotNull()).groupBy("Description").agg(F.min("UnitPrice").alias("_price"))
+    noted = _with_notes(prices, is_note)
+    named = F.when(F.col("_is_problem"), F.col("_code")) == F.col("_catalogue_code")
+    coded_as = F.lower("Description").contains(CAME_CODED_AS)
+    return noted.join(entries, named, "left").select(
+        F.col("Description").alias("_spelling"),
+        "_price",
+        (~F.col("_is_problem") | F.col("_catalogue_code").isNotNull()).alias("_stays"),
+        F.col("_catalogue_code").alias("_new_code"),
+        F.when(~coded_as, F.col("_catalogue_description")).alias("_new_description"),
+        F.coalesce("_donor_Description", F.lit(UNKNOWN_TEXT)).alias("_refill"),
+    )
 
 
-def _survives(keep_null: bool) -> Column:
-    """Product lines, and note lines that name a catalogue code; NULL descriptions only if kept."""
-    survives = ~F.col("_is_problem") | F.col("_catalogue_code").isNotNull()
-    if keep_null:
-        survives = survives | F.col("Description").isNull()
-    return F.coalesce(survives, F.lit(False))
+def _surviving(lines: DataFrame, spellings: DataFrame, keep_null: bool) -> DataFrame:
+    """Lines that the repair keeps, beside the row of their spelling; NULL descriptions only if `keep_null`."""
+    joined = lines.join(spellings, lines["Description"] == spellings["_spelling"], "left")
+    return joined.filter(F.coalesce("_stays", F.lit(keep_null)))
 
 
-def _apply_recoding(lines: DataFrame, columns: list[str], keep_null: bool) -> DataFrame:
-    """Drop lines that do not survive the repair and move recoded values into StockCode and Description."""
-    recoded = F.col("_is_problem") & F.col("_catalogue_code").isNotNull()
-    new_description = F.when(F.lower("Description").contains(CAME_CODED_AS), F.lit(None).cast("string")).otherwise(
-        F.col("_catalogue_description")
-    )
-    return lines.filter(_survives(keep_null)).select(
-        *[
-            F.when(recoded, F.col("_catalogue_code")).otherwise(F.col(c)).alias(c)
-            if c == "StockCode"
-            else F.when(recoded, new_description).otherwise(F.col(c)).alias(c)
-            if c == "Description"
-            else F.col(c)
-            for c in columns
-        ]
-    )
+def _repair_by_spelling(lines: DataFrame, spellings: DataFrame, keep_null: bool, refill: bool = False) -> DataFrame:
+    """Fill prices, drop notes and move recoded lines to their new code, in one join on the description.
 
+    With `refill`, a recoded line without a new description takes the one that the
+    description fill finds for its new code.
+    """
+    new_description = F.coalesce("_new_description", "_refill") if refill else F.col("_new_description")
+    changed = {
+        "StockCode": F.coalesce("_new_code", "StockCode"),
+        "Description": F.when(F.col("_new_code").isNotNull(), new_description).otherwise(F.col("Description")),
+        "UnitPrice": F.coalesce("UnitPrice", "_price", F.lit(UNKNOWN_PRICE)),
+    }
+    kept = _surviving(lines, spellings, keep_null)
+    return kept.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in lines.columns])
 
-def clean_transactions(
+
+def _fill_incomplete(typed: DataFrame, invoice_donors: DataFrame) -> DataFrame:
+    """Fill customer, invoice time and country; lines that have all three pass by without a shuffle.
+
+    Customer and time are both filled by invoice number. Country, which is filled
+    in between, neither reads nor changes the time, so one join serves both.
+    """
+    complete = F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull() & F.col("Country").isNotNull()
+    by_invoice = fill_with_donors(typed.filter(~complete), "InvoiceNo", invoice_donors, _invoice_defaults())
+    countries = _country_donors(typed, invoice_donors)
+    filled = fill_from_peers(by_invoice, "CustomerID", {"Country": F.lit(UNKNOWN_TEXT)}, donors_from=countries)
+    return typed.filter(complete).unionByName(filled)
+
+
+def _surviving_invoices(typed: DataFrame, spellings: DataFrame, invoice_donors: DataFrame, keep_null: bool) -> DataFrame:
+    """(InvoiceNo, InvoiceDate, CustomerID), filled, of the numbered lines that the repair keeps."""
+    columns = ["InvoiceNo", "InvoiceDate", "CustomerID"]
+    numbered = typed.filter(F.col("InvoiceNo").isNotNull()).select(*columns, "Description")
+    kept = _surviving(numbered, spellings.select("_spelling", "_stays"), keep_null).select(*columns)
+    return fill_with_donors(kept, "InvoiceNo", invoice_donors, _invoice_defaults())
+
+
+def repaired_transactions(
+    raw: DataFrame,
+    terms: DataFrame,
+    refill: bool = True,
+    whole_words: bool = False,
+    keep_null_descriptions: bool = False,
+) -> DataFrame:
+    """Raw lines through every step up to the description fill, or up to the repair without `refill`."""
+    typed = flag_special_codes(cast_types(raw))
+    invoice_donors = peer_donors(typed, "InvoiceNo", ["CustomerID", "InvoiceDate"])
+    return _repaired(typed, invoice_donors, _spellings(typed, terms, whole_words), refill, keep_null_descriptions)
+
+
+def _repaired(typed: DataFrame, invoice_donors: DataFrame, spellings: DataFrame, refill: bool, keep_null: bool) -> DataFrame:
+    repaired = _repair_by_spelling(_fill_incomplete(typed, invoice_donors), spellings, keep_null, refill)
+    # Lines kept without a description have no spelling; they look for one among the lines of their stock code.
+    return fill_description(repaired) if refill and keep_null else repaired
+
+
+def numbered_transactions(
     raw: DataFrame,
     terms: DataFrame,
     fanout: bool = True,
     whole_words: bool = False,
     keep_null_descriptions: bool = False,
 ) -> DataFrame:
-    """Raw lines to cleaned lines: every cleaning step, in order.
+    """Raw lines through every step up to the invoice-number fill.
+
+    The result equals chaining the steps one by one. The plan differs: whole
+    lines meet one row per description, which holds their price, note flag and
+    new code, and then the invoices of their time and customer. Only lines that
+    lack a customer, time or country are joined by invoice number and customer.
+    Donor tables come from column-pruned scans of the typed lines with partial
+    aggregates, because the columns a donor reads keep their typed values until
+    its own step.
+    """
+    typed = flag_special_codes(cast_types(raw))
+    invoice_donors = peer_donors(typed, "InvoiceNo", ["CustomerID", "InvoiceDate"])
+    spellings = _spellings(typed, terms, whole_words)
+    described = _repaired(typed, invoice_donors, spellings, True, keep_null_descriptions)
+    invoices = _surviving_invoices(typed, spellings, invoice_donors, keep_null_descriptions)
+    fill = fill_invoice_no if fanout else fill_invoice_no_without_fanout
+    return fill(described, lookup_from=invoices)
 
-    The result equals chaining the steps one by one. The plan differs in where
-    donor tables come from: each is built from column-pruned scans of the
-    typed lines with partial aggregates, because the columns a donor reads keep
-    their typed values until its own step. Only the main chain shuffles whole
-    lines, once per fill key (invoice, customer, description, stock code, time
-    and customer), and the note test runs once per line. Customer and time, both
-    keyed by invoice number, share one join.
+
+def clean_transactions(
+    raw: DataFrame,
+    terms: DataFrame,
+    fanout: bool = True,
+    whole_words: bool = False,
+    keep_null_descriptions: bool = False,
+) -> DataFrame:
+    """Raw lines to cleaned lines: every cleaning step, in order (see `numbered_transactions` for the plan).
 
     The options select the corrections of the documented behaviour: no invoice
     fan-out, whole-word note matching, keeping NULL descriptions for filling.
     """
-    typed = flag_special_codes(cast_types(raw))
-    marked = _with_notes(typed, terms, whole_words)
-    pairs = _description_pairs(typed, terms, whole_words)
-    catalogue = description_catalogue(pairs, F.col("_is_problem"))
-    # The repair depends only on typed columns, so its catalogue match is made
-    # first and carried along; the fills before it never read the side columns,
-    # and the price fill still sees the raw description it is keyed by.
-    matched = _with_recoding(marked, catalogue)
-    invoice_donors = peer_donors(marked, "InvoiceNo", ["CustomerID", "InvoiceDate"])
-    # Customer and invoice time are both filled by invoice number. Country, which
-    # is filled in between, neither reads nor changes them, so one join serves both.
-    by_invoice = fill_with_donors(
-        matched,
-        "InvoiceNo",
-        invoice_donors,
-        {"CustomerID": F.lit(ANONYMOUS_CUSTOMER), "InvoiceDate": utc_timestamp(UNKNOWN_TIME)},
-    )
-    with_country = fill_from_peers(
-        by_invoice,
-        "CustomerID",
-        {"Country": F.lit(UNKNOWN_TEXT)},
-        donors_from=_country_donors(marked, invoice_donors),
-    )
-    priced = fill_from_peers(with_country, "Description", {"UnitPrice": F.lit(UNKNOWN_PRICE)}, donors_from=marked)
-    repaired = _apply_recoding(priced, FLAGGED_COLUMNS, keep_null_descriptions)
-    described = fill_from_peers(
-        repaired,
-        "StockCode",
-        {"Description": F.lit(UNKNOWN_TEXT)},
-        donors_from=_description_donors(pairs, catalogue),
-    )
-    # The lookup needs only invoice number, time and customer of the lines that
-    # survive the repair; those are final right after the invoice join, which is
-    # already partitioned by invoice number, so the lookup aggregate adds no
-    # shuffle of its own.
-    lookup_from = by_invoice.filter(_survives(keep_null_descriptions)).select("InvoiceNo", "InvoiceDate", "CustomerID")
-    if fanout:
-        numbered = fill_invoice_no(described, lookup_from=lookup_from)
-    else:
-        numbered = fill_invoice_no_without_fanout(described, lookup_from=lookup_from)
+    numbered = numbered_transactions(raw, terms, fanout, whole_words, keep_null_descriptions)
     return flag_corrections(numbered).select(*CLEAN_COLUMNS)

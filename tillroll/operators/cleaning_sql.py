@@ -70,9 +70,9 @@ _LINE = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, Cu
 _SUBSTRING_NOTE = "EXISTS (SELECT 1 FROM problem_terms t WHERE contains(lower(Description), t.term))"
 _WHOLE_WORD_NOTE = (
     "EXISTS (SELECT 1 FROM problem_terms t WHERE regexp_matches(lower(Description), "
-    "(CASE WHEN regexp_matches(t.term, '^[\\p{L}\\p{Nd}]') THEN '(^|[^\\p{L}\\p{Nd}])' ELSE '' END) "
+    "(CASE WHEN regexp_matches(t.term, '[\\p{L}\\p{Nd}]') THEN '(^|[^\\p{L}\\p{Nd}])' ELSE '' END) "
     "|| '\\Q' || t.term || '\\E' || "
-    "(CASE WHEN regexp_matches(t.term, '[\\p{L}\\p{Nd}]$') THEN '([^\\p{L}\\p{Nd}]|$)' ELSE '' END)))"
+    "(CASE WHEN regexp_matches(t.term, '[\\p{L}\\p{Nd}]') THEN '([^\\p{L}\\p{Nd}]|$)' ELSE '' END)))"
 )
 
 

@@ -122,28 +122,24 @@ def extract_stock_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    priced, terms = fill_unit_price(spark, folder), problem_terms(spark, folder)
-    return cleaning.repair_descriptions(priced, terms, catalogue_from=_typed(spark, folder))
+    return cleaning.repaired_transactions(raw_lines(spark, folder), problem_terms(spark, folder), refill=False)
 
 
 def repair_descriptions_whole_words(spark: SparkSession, folder: str) -> DataFrame:
-    priced, terms = fill_unit_price(spark, folder), problem_terms(spark, folder)
-    return cleaning.repair_descriptions(
-        priced, terms, catalogue_from=_typed(spark, folder), whole_words=True, keep_null_descriptions=True
-    )
+    raw, terms = raw_lines(spark, folder), problem_terms(spark, folder)
+    return cleaning.repaired_transactions(raw, terms, refill=False, whole_words=True, keep_null_descriptions=True)
 
 
 def fill_description(spark: SparkSession, folder: str) -> DataFrame:
-    donors = cleaning.repair_descriptions(_typed(spark, folder), problem_terms(spark, folder))
-    return cleaning.fill_description(repair_descriptions(spark, folder), donors_from=donors)
+    return cleaning.repaired_transactions(raw_lines(spark, folder), problem_terms(spark, folder))
 
 
 def fill_invoice_no(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.fill_invoice_no(fill_description(spark, folder))
+    return cleaning.numbered_transactions(raw_lines(spark, folder), problem_terms(spark, folder))
 
 
 def fill_invoice_no_no_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.fill_invoice_no_without_fanout(fill_description(spark, folder))
+    return cleaning.numbered_transactions(raw_lines(spark, folder), problem_terms(spark, folder), fanout=False)
 
 
 def fanout_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
