@@ -186,6 +186,22 @@ def description_catalogue(lines: DataFrame, is_problem: Column) -> DataFrame:
     )
 
 
+def stock_code_catalogue(lines: DataFrame, terms: DataFrame, whole_words: bool = False) -> DataFrame:
+    """(StockCode, Description, lines, is_problem, is_chosen): every spelling of every code, and the one that the repair takes.
+
+    Lines without a code or description and those with a bare number play no
+    part. Every code has one chosen spelling, also if all are notes.
+    """
+    d = F.col("Description")
+    named = lines.filter(F.col("StockCode").isNotNull() & d.isNotNull() & ~all_ascii_digits(d))
+    spellings = named.groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("lines"))
+    noted = spellings.withColumn("is_problem", note_test(terms, whole_words)(d))
+    chosen = description_catalogue(noted, F.col("is_problem"))
+    return noted.join(chosen, F.col("StockCode") == F.col("_catalogue_code")).select(
+        "StockCode", "Description", "lines", "is_problem", (d == F.col("_catalogue_description")).alias("is_chosen")
+    )
+
+
 def repair_descriptions(
     lines: DataFrame,
     terms: DataFrame,

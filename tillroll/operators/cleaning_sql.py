@@ -206,3 +206,11 @@ FROM cleaned"""
 LINE_AMOUNT = CLEAN_CTE + "\nSELECT *, CAST(Quantity AS DOUBLE) * UnitPrice AS SalesAmount FROM cleaned"
 ADD_FEATURES = CLEAN_CTE + f"\nSELECT *, {_FEATURES} FROM cleaned"
 CLEAN_AND_FEATURIZE = ADD_FEATURES
+
+STOCK_CODE_CATALOGUE = f"""
+WITH spellings AS (
+  SELECT StockCode, Description, count(*) AS lines FROM invoice_lines
+  WHERE StockCode IS NOT NULL AND Description IS NOT NULL AND NOT regexp_full_match(Description, '[0-9]+') GROUP BY 1, 2
+),
+marked AS (SELECT *, {_problem(_SUBSTRING_NOTE)} AS is_problem FROM spellings)
+SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY is_problem, Description) = 1 AS is_chosen FROM marked"""

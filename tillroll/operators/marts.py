@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.config import MONEY_SCALE
+from tillroll.config import MONEY_SCALE, UNKNOWN_INVOICE
 from tillroll.functions.money import exact_sum, money
 from tillroll.operators.features import line_amount_of
 from tillroll.operators.rfm import rfm_table
@@ -273,3 +273,40 @@ def revenue_reconciliation(cleaned: DataFrame, scale: int = MONEY_SCALE) -> Data
         F.coalesce(F.col("total_revenue") == reference, (F.col("total_revenue").isNull() & reference.isNull()))
         .alias("agrees"),
     )
+
+
+def sales_cube(cleaned: DataFrame, rfm: DataFrame | None = None, scale: int = MONEY_SCALE) -> DataFrame:
+    """Orders, customers, units and revenue by month, country and RFM segment, with all subtotals and the grand total.
+
+    NULL in a dimension means all its values together; the dimensions themselves
+    are never NULL in cleaned lines. Anonymous sales form the segment
+    'Anonymous'. Lines are summed per invoice before they are multiplied by the
+    eight levels.
+    """
+    rfm = rfm_table(cleaned, scale=scale) if rfm is None else rfm
+    months = cleaned.withColumn("sale_month", F.date_format("InvoiceDate", "yyyy-MM"))
+    per_invoice = _invoice_grain(months, ["sale_month", "Country", "CustomerID"], scale=scale)
+    placed = per_invoice.join(rfm.select("CustomerID", "RFM_Segment"), "CustomerID", "left")
+    named = placed.withColumn("RFM_Segment", F.coalesce("RFM_Segment", F.lit("Anonymous")))
+    return named.cube("sale_month", "Country", "RFM_Segment").agg(
+        F.count_distinct("InvoiceNo").alias("orders"),
+        F.count_distinct("CustomerID").alias("customers"),
+        F.sum("_qty").alias("units"),
+        F.sum("_amount").cast("double").alias("revenue"),
+    )
+
+
+def basket_size_distribution(cleaned: DataFrame) -> DataFrame:
+    """(sale_month, Country, measure, size, baskets): how many baskets hold how many codes and units.
+
+    A basket is what one invoice sold in one country and month, without
+    corrections, special codes and lines of unknown invoices. Repeated lines add
+    units but no codes; missing codes and quantities count nothing.
+    """
+    basket = ["InvoiceNo", "Country", "sale_month"]
+    sold = ~F.col("IsCorrection") & ~F.col("isSpecialCode") & (F.col("InvoiceNo") != UNKNOWN_INVOICE)
+    lines = cleaned.filter(sold).withColumn("sale_month", F.date_format("InvoiceDate", "yyyy-MM"))
+    per_code = lines.groupBy(*basket, "StockCode").agg(F.sum("Quantity").alias("units"))
+    sizes = per_code.groupBy(*basket).agg(F.count("StockCode").alias("codes"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+    measured = sizes.unpivot(["sale_month", "Country"], ["codes", "units"], "measure", "size")
+    return measured.groupBy("sale_month", "Country", "measure", "size").agg(F.count(F.lit(1)).alias("baskets"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact_sum
 from tillroll.functions.parsing import parse_decimal_double, parse_invoice_time, parse_truncated_int
 from tillroll.functions.times import hours_between
 from tillroll.schema import BUSINESS_COLUMNS
@@ -110,8 +111,21 @@ def _lowest_marks(runs: DataFrame) -> DataFrame:
         F.col("started_at").alias("until"),
         F.min("mark").over(later).alias("lowest"),
     )
+    return _by_day(steps)
+
+
+def _by_day(periods: DataFrame) -> DataFrame:
+    """Each period (after, until] once for each of its days, named `day`, so that a line finds it by its day."""
     days = F.sequence(F.to_date(F.coalesce("after", "until")), F.to_date("until"))
-    return steps.select(F.explode(days).alias("day"), "*")
+    return periods.select(F.explode(days).alias("day"), "*")
+
+
+def _in_period(lines: DataFrame, periods: DataFrame, how: str) -> DataFrame:
+    """Join lines with the period (see `_by_day`) in which they arrived; the first one reaches back without end."""
+    first_day = periods.agg(F.min("day")).scalar()
+    arrived = lines.withColumn("_day", F.greatest(F.to_date("ingested_at"), first_day))
+    inside = (F.col("ingested_at") <= F.col("until")) & (F.col("after").isNull() | (F.col("ingested_at") > F.col("after")))
+    return arrived.join(periods, (F.col("_day") == F.col("day")) & inside, how)
 
 
 def missed_by_refresh(raw: DataFrame, runs: DataFrame) -> DataFrame:
@@ -126,13 +140,82 @@ def missed_by_refresh(raw: DataFrame, runs: DataFrame) -> DataFrame:
     done = runs.filter(F.col("status") == "succeeded")
     last = done.agg(F.unix_micros(F.max("high_water_mark"))).scalar()
     steps = _lowest_marks(done)
-    # Lines from before the first run belong to the first period.
-    first_day = steps.agg(F.min("day")).scalar()
     dated = F.unix_micros(parse_invoice_time("InvoiceDate"))
     lines = raw.withColumn("_dated", dated).filter((last.isNotNull()) & (F.col("_dated").isNull() | (F.col("_dated") <= last)))
-    arrived = lines.withColumn("_day", F.greatest(F.to_date("ingested_at"), first_day))
-    inside = (F.col("ingested_at") <= F.col("until")) & (F.col("after").isNull() | (F.col("ingested_at") > F.col("after")))
-    looked_up = arrived.join(steps, (F.col("_day") == F.col("day")) & inside, "left")
+    looked_up = _in_period(lines, steps, "left")
     read = (F.col("lowest") == -(1 << 63)) | (F.col("_dated") > F.col("lowest"))
     missed = looked_up.filter(~F.coalesce(read, F.lit(False)))
     return missed.select(*raw.columns, F.when(F.col("_dated").isNull(), "undated").otherwise("late").alias("reason"))
+
+
+def revenue_as_known(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """(run_id, sale_month, lines, revenue, change): each month's figures as every successful run knew them.
+
+    A run knows the lines that arrived by its start, whichever run read them;
+    lines without a readable time are left out. Each line is counted once, at the
+    first run that knows it, and running totals over the runs give the rest.
+    `change` is against the run before.
+    """
+    order = Window.orderBy("started_at", "run_id")
+    numbered = runs.filter(F.col("status") == "succeeded").select("run_id", "started_at", F.row_number().over(order).alias("place"))
+    starts = numbered.groupBy(F.col("started_at").alias("until")).agg(F.min("place").alias("first"))
+    periods = _by_day(starts.withColumn("after", F.lag("until").over(Window.orderBy("until"))))
+    sold = raw.select(
+        "ingested_at",
+        F.date_format(parse_invoice_time("InvoiceDate"), "yyyy-MM").alias("sale_month"),
+        (parse_truncated_int("Quantity") * parse_decimal_double("UnitPrice")).alias("amount"),
+    )
+    new = _in_period(sold.filter(F.col("sale_month").isNotNull()), periods, "inner").groupBy("sale_month", "first").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(exact_sum("amount"), F.lit(0)).alias("change")
+    )
+    by_month = Window.partitionBy("sale_month").orderBy("first")
+    totals = new.select(
+        "sale_month",
+        "first",
+        "change",
+        F.sum("lines").over(by_month).alias("lines"),
+        F.sum("change").over(by_month).alias("revenue"),
+        F.lead("first").over(by_month).alias("next"),
+    )
+    last = F.coalesce(F.col("next") - 1, numbered.agg(F.max("place")).scalar())
+    known = totals.withColumn("place", F.explode(F.sequence("first", last)))
+    return known.join(numbered, "place").select(
+        "run_id",
+        "sale_month",
+        "lines",
+        F.col("revenue").cast("double").alias("revenue"),
+        F.when(F.col("place") == F.col("first"), F.col("change").cast("double")).otherwise(0.0).alias("change"),
+    )
+
+
+def profile_raw_lines(raw: DataFrame) -> DataFrame:
+    """One row per business column: missing, blank, unreadable and distinct values, the longest and the most frequent.
+
+    The lines are reduced to one row per column and value first, and every
+    figure is taken from those. Unreadable values are those that typing turns
+    into NULL. Among equally frequent values the smallest is named; an empty
+    table gives a row of zeros for each column.
+    """
+    counts = raw.unpivot([], BUSINESS_COLUMNS, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    columns = F.explode(F.array(*map(F.lit, BUSINESS_COLUMNS))).alias("column_name")
+    none = raw.sparkSession.range(1).select(columns, F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    value, n = F.col("value"), F.col("n")
+    parsers = {"InvoiceDate": parse_invoice_time, "Quantity": parse_truncated_int, "UnitPrice": parse_decimal_double, "CustomerID": parse_truncated_int}
+    unreadable = F.lit(False)
+    for name, parse in parsers.items():
+        unreadable = unreadable | ((F.col("column_name") == name) & value.isNotNull() & parse(value).isNull())
+    lines_where = lambda test: F.sum(F.when(test, n).otherwise(0))
+    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("fewer"), value.alias("value"))))
+    figures = counts.unionByName(none).groupBy("column_name").agg(
+        lines_where(value.isNull()).alias("nulls"),
+        lines_where(F.trim(value) == "").alias("blanks"),
+        lines_where(unreadable).alias("unreadable"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.char_length(value)).alias("max_length"),
+        top.alias("top"),
+    )
+    return figures.select(
+        "column_name", "nulls", "blanks", "unreadable", "distinct_values", "max_length",
+        F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.fewer"), F.lit(0)).alias("top_lines"),
+    )

@@ -78,3 +78,41 @@ WHERE last.m IS NOT NULL AND (dated IS NULL OR dated <= last.m)
     WHERE raw.ingested_at <= runs.started_at
       AND (runs.job = 'initial_setup' OR runs.mark IS NULL OR coalesce(raw.dated > runs.mark, false))
   )"""
+
+REVENUE_AS_KNOWN = "WITH " + _RAW_CTE.strip() + f""",
+lines AS (
+  SELECT ingested_at, strftime({TIME_SQL}, '%Y-%m') AS sale_month,
+         CAST(CAST({int_sql('Quantity')} AS DOUBLE) * {double_sql('UnitPrice')} AS DECIMAL(22,4)) AS amount
+  FROM raw WHERE {TIME_SQL} IS NOT NULL
+),
+runs AS (
+  SELECT run_id, timezone('UTC', started_at) AS started_at, row_number() OVER (ORDER BY started_at, run_id) AS place
+  FROM load_runs WHERE status = 'succeeded'
+),
+known AS (
+  SELECT place, run_id, sale_month, count(*) AS lines, coalesce(sum(amount), 0) AS revenue
+  FROM runs JOIN lines ON ingested_at <= started_at GROUP BY 1, 2, 3
+)
+SELECT k.run_id, k.sale_month, k.lines, CAST(k.revenue AS DOUBLE) AS revenue,
+       CAST(k.revenue - coalesce(b.revenue, 0) AS DOUBLE) AS change
+FROM known k LEFT JOIN known b ON b.place = k.place - 1 AND b.sale_month = k.sale_month"""
+
+
+def _profile(column: str, typed: str) -> str:
+    return f"""
+SELECT '{column}' AS column_name, count(*) FILTER (WHERE {column} IS NULL) AS nulls,
+       count(*) FILTER (WHERE regexp_full_match({column}, ' *')) AS blanks,
+       count(*) FILTER (WHERE {column} IS NOT NULL AND {typed} IS NULL) AS unreadable,
+       count(DISTINCT {column}) AS distinct_values, max(length({column})) AS max_length,
+       (SELECT {column} FROM invoice_lines WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+       coalesce((SELECT count(*) FROM invoice_lines WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY 1 DESC LIMIT 1), 0) AS top_lines
+FROM invoice_lines"""
+
+
+_TYPED = {
+    "InvoiceDate": TIME_SQL,
+    "Quantity": int_sql("Quantity"),
+    "UnitPrice": double_sql("UnitPrice"),
+    "CustomerID": int_sql("CustomerID"),
+}
+PROFILE_RAW_LINES = "\nUNION ALL".join(_profile(c, _TYPED.get(c, c)) for c in _BUSINESS.split(", "))

@@ -121,6 +121,10 @@ def extract_stock_code(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.extract_stock_code(_typed(spark, folder))
 
 
+def stock_code_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.stock_code_catalogue(raw_lines(spark, folder), problem_terms(spark, folder))
+
+
 def repair_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.repaired_transactions(raw_lines(spark, folder), problem_terms(spark, folder), refill=False)
 
@@ -273,6 +277,14 @@ def sales(spark: SparkSession, folder: str) -> DataFrame:
     return marts.sales(cleaned_lines(spark, folder))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.sales_cube(cleaned_lines(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.basket_size_distribution(cleaned_lines(spark, folder))
+
+
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_sales(cleaned_lines(spark, folder))
 
@@ -366,6 +378,14 @@ def missed_by_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.missed_by_refresh(raw_lines(spark, folder), tables.read_runs(spark, _path(folder, "load_runs")))
 
 
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.revenue_as_known(raw_lines(spark, folder), tables.read_runs(spark, _path(folder, "load_runs")))
+
+
+def profile_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.profile_raw_lines(raw_lines(spark, folder))
+
+
 def fanout_invoice_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.fanout_invoice_pairs(_typed(spark, folder))
 
