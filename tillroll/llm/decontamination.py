@@ -106,7 +106,7 @@ class Benchmark:
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str, words: int) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in blocks of about `words` words."""
     block, size = [], 0
-    rows = benchmark.select(F.col(id_column).cast("long"), text_column).where(F.col(text_column).isNotNull())
+    rows = benchmark.select(F.col(id_column).cast("long"), F.make_valid_utf8(F.col(text_column)).alias("text")).where(F.col("text").isNotNull())
     for item, text in rows.toLocalIterator():
         block.append((item, text))
         size += len(text) // 4
@@ -128,7 +128,8 @@ def benchmark_overlaps(
     and punctuation. Items under `least_words` words say nothing about where a
     text comes from and are left out. The benchmark is the stated query set:
     it is sent to the executors in blocks of bounded size, and every document
-    is compared with every block. Missing texts have no overlaps.
+    is compared with every block. Missing texts have no overlaps;
+    malformed bytes count as replacement characters.
     """
 
     def finder(block: list[tuple[int, str]]) -> Column:
@@ -138,7 +139,7 @@ def benchmark_overlaps(
         def find(texts: pd.Series) -> pd.Series:
             return pd.Series([[dict(zip(FIELDS, o, strict=True)) for o in searched.overlaps(t)] for t in texts])
 
-        return find.asNondeterministic()(text)
+        return find.asNondeterministic()(F.make_valid_utf8(text))
 
     found = [finder(b) for b in _blocks(benchmark, id_column, text_column, block_words)]
     return F.concat(*found) if found else F.array().cast(OVERLAPS)

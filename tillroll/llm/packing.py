@@ -91,7 +91,10 @@ PIECES = "_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The pieces of every document: whole if it fits a sequence, else cut at every `capacity` tokens."""
+    """The pieces of every document: whole if it fits a sequence, else cut at every `capacity` tokens.
+
+    Malformed bytes of a text count as replacement characters.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(tokenizer)
@@ -106,7 +109,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, id_column: str = "doc
             names = [c.split()[0] for c in PIECES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary")).mapInArrow(cut, PIECES)
+    return docs.select(F.col(id_column).cast("long"), F.make_valid_utf8(F.col(text_column)).cast("binary")).mapInArrow(cut, PIECES)
 
 
 @dataclass

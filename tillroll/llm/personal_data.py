@@ -220,7 +220,8 @@ def personal_data(text: Column, chain: WordChain | None = None) -> Column:
 
     The counts and the checksum are those of the fixed patterns. `spans` lists
     them as kind:start:end, in characters and with the end exclusive, with the
-    chain's further spans, which never overlap them. Missing texts are empty.
+    chain's further spans, which never overlap them. Missing texts are empty;
+    malformed bytes count as replacement characters.
     """
     chain = chain or train()
     written = lambda spans: ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in sorted(spans))
@@ -235,4 +236,4 @@ def personal_data(text: Column, chain: WordChain | None = None) -> Column:
             rows.append((*counts, hashlib.sha256(written(text_spans).encode()).hexdigest(), written(text_spans + new)))
         return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
-    return find.asNondeterministic()(text)
+    return find.asNondeterministic()(F.make_valid_utf8(text))
