@@ -99,3 +99,15 @@ def test_repeated_batch_restores_partitions_lost_by_a_stop(spark, tmp_path):
     assert rows() == {(1, 11, 0), (2, 20, 0), (3, 30, 1)}
     write(frame([(3, 31, 1), (4, 40, 1)]), 2)
     assert rows() == {(1, 11, 0), (2, 20, 0), (3, 31, 1), (4, 40, 1)}
+
+
+def _files_by_partition(folder):
+    return {part.name: len(list(part.glob("*.parquet"))) for part in folder.iterdir() if "=" in part.name}
+
+
+def test_a_batch_of_many_tasks_writes_one_file_for_each_partition(spark, tmp_path):
+    rows = spark.range(600).selectExpr("int(id) AS key", "1 AS total", "int(id % 30) AS bucket").repartition(8)
+    write = upsert_writer(str(tmp_path / "totals"), ["key"], "bucket", rows.schema, str(tmp_path / "state"))
+    write(rows, 0)
+    write(rows.filter("key < 300"), 1)
+    assert _files_by_partition(tmp_path / "totals") == {f"bucket={b}": 1 for b in range(30)}

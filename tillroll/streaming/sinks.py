@@ -77,6 +77,9 @@ def upsert_writer(
     ones. A stop during the replacement may leave partitions missing; the
     stream then repeats the batch, which finds the complete merged partitions
     and puts all of them in place again.
+
+    Rows are gathered by partition before they are written, so that a table of
+    many days gets a file or a few for each day, not one from every task.
     """
     staged = f"{checkpoint.rstrip('/')}_merged"
 
@@ -96,7 +99,8 @@ def upsert_writer(
             merged = _merged_partitions(updates, path, keys, partition_column, schema)
             if merged is not None:
                 folder = f"{staged}/{batch_id}-{uuid.uuid4().hex[:12]}"
-                merged.write.partitionBy(partition_column).parquet(folder)
+                gathered = merged.repartition(partition_column)
+                gathered.write.partitionBy(partition_column).parquet(folder)
                 replace_stored(spark, folder)
                 _delete_own(spark, folder)
         finally:
