@@ -111,3 +111,10 @@ def test_a_batch_of_many_tasks_writes_one_file_for_each_partition(spark, tmp_pat
     write(rows, 0)
     write(rows.filter("key < 300"), 1)
     assert _files_by_partition(tmp_path / "totals") == {f"bucket={b}": 1 for b in range(30)}
+
+
+def test_hourly_orders_keep_few_files_for_each_day(spark, folder_small, tmp_path):
+    out = tmp_path / "out"
+    streams.stream_hourly_orders(spark, f"{folder_small}/invoice_lines.parquet", str(out), str(tmp_path / "state")).collect()
+    files = _files_by_partition(out / "by_invoice")
+    assert len(files) > 100 and set(files.values()) == {1}
