@@ -125,3 +125,17 @@ def test_odd_tables(spark):
     rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["same", "same", "same", ""]
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_words_are_hashed_and_shuffled_once(spark):
+    lines = spark.range(3).selectExpr("id as _id", "0 as at", "repeat(concat('word', id, ' '), 20) as line", "100 as size")
+    plan = line_dedup._shared_runs(lines, anchors=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("Exchange ") == 1
+
+
+def test_run_that_a_line_holds_twice(spark):
+    again = " ".join("abcdefghij") + " " + " ".join("abcdefghij")
+    lines = [(1, 0, again, len(again)), (2, 0, again + " k", len(again) + 2), (3, 0, " ".join("lmnopqrstuv"), 21)]
+    frame = spark.createDataFrame(lines, "_id long, at int, line string, size int")
+    rows = [(r.key, r.x.b._id, r.y.b._id) for r in line_dedup._shared_runs(frame, anchors=None).collect()]
+    assert len(rows) == len(set(rows)) and {r[1:] for r in rows} == {(1, 1), (1, 2)}
