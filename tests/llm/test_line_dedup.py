@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,13 @@ def test_run_that_a_line_holds_twice(spark):
     frame = spark.createDataFrame(lines, "_id long, at int, line string, size int")
     rows = [(r.key, r.x.b._id, r.y.b._id) for r in line_dedup._shared_runs(frame, anchors=None).collect()]
     assert len(rows) == len(set(rows)) and {r[1:] for r in rows} == {(1, 1), (1, 2)}
+
+
+def test_kept_rows_leave_no_shuffle_files(spark):
+    stored = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().size()
+    before = stored()
+    kept = line_dedup._written(spark.range(1000).repartition(5, "id"), "rows")
+    until = time.monotonic() + 10
+    while stored() > before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert stored() <= before and kept.count() == 1000
