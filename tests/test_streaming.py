@@ -118,3 +118,15 @@ def test_hourly_orders_keep_few_files_for_each_day(spark, folder_small, tmp_path
     streams.stream_hourly_orders(spark, f"{folder_small}/invoice_lines.parquet", str(out), str(tmp_path / "state")).collect()
     files = _files_by_partition(out / "by_invoice")
     assert len(files) > 100 and set(files.values()) == {1}
+
+
+def test_streams_with_one_row_for_each_invoice_open_few_state_stores(spark, folder_small, tmp_path):
+    state, most = tmp_path / "state", 2 * spark.sparkContext.defaultParallelism
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", most + 9)
+    try:
+        streams.stream_hourly_orders(spark, f"{folder_small}/invoice_lines.parquet", str(tmp_path / "out"), str(state))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([p for p in (state / "state" / "0").iterdir() if p.name.isdigit()]) == most

@@ -75,15 +75,29 @@ def _start_append(frame: DataFrame, out: str, checkpoint: str) -> None:
     run_to_end(query)
 
 
-def _start_upsert(frame: DataFrame, checkpoint: str, writer) -> None:
-    query = (
-        frame.writeStream.foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+def _start_upsert(frame: DataFrame, checkpoint: str, writer, small_state: bool = False) -> None:
+    """Run an aggregating stream to its end.
+
+    Every state partition opens, saves and uploads a store of its own in every
+    micro-batch, so a stream with `small_state` (a row or so per invoice) has
+    two for each core, if that is fewer than the session's shuffle partitions.
+    A restarted stream keeps the number in its checkpoint.
+    """
+    spark = frame.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    if small_state:
+        spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        query = (
+            frame.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("update")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_to_end(query)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 # ---------------------------------------------------------------- row-local jobs
@@ -168,7 +182,7 @@ def stream_daily_revenue(
         F.count(F.lit(1)).alias("lines"), exact_sum("_amount").alias("revenue")
     )
     detail = f"{out.rstrip('/')}/by_invoice"
-    _start_upsert(running, checkpoint, upsert_writer(detail, ["sale_date", "InvoiceNo"], "sale_date", _DETAIL_DAILY, checkpoint))
+    _start_upsert(running, checkpoint, upsert_writer(detail, ["sale_date", "InvoiceNo"], "sale_date", _DETAIL_DAILY, checkpoint), small_state=True)
     return daily_revenue_table(stored_rows(spark, detail, _DETAIL_DAILY))
 
 
@@ -201,7 +215,7 @@ def stream_hourly_orders(
         .withColumn("day", F.to_date("window_start"))
     )
     detail = f"{out.rstrip('/')}/by_invoice"
-    _start_upsert(running, checkpoint, upsert_writer(detail, ["window_start", "InvoiceNo"], "day", _DETAIL_HOURLY, checkpoint))
+    _start_upsert(running, checkpoint, upsert_writer(detail, ["window_start", "InvoiceNo"], "day", _DETAIL_HOURLY, checkpoint), small_state=True)
     return (
         stored_rows(spark, detail, _DETAIL_HOURLY)
         .groupBy("window_start")
