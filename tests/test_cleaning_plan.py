@@ -52,3 +52,18 @@ def test_terms_with_letters_touch_no_letter_on_either_side(spark):
     found = {r.t for r in df.where(df.t.rlike("(?i)" + whole_word_pattern(["lost?", "set"]))).collect()}
     assert found == {"lost?", "SET OF 6"}
     assert df.where(df.t.rlike(whole_word_pattern(["?"]))).count() == 4
+
+
+def test_each_description_is_searched_for_terms_once(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    R.raw(spark, [_line("A", "TIN")]).write.parquet(path)
+    raw = spark.read.parquet(path)
+    for df in (cleaning.clean_transactions(raw, R.terms(spark)), cleaning.stock_code_catalogue(raw, R.terms(spark))):
+        # One node a line; patterns in a node may hold line breaks of their own.
+        plan = re.split(r"\n(?=[ :]*[+:]- [A-Z])", df._jdf.queryExecution().optimizedPlan().toString())
+        searching = [i for i, node in enumerate(plan) if "exists(" in node]
+        assert searching
+        for i in searching:
+            grouped = re.match(r"[ :+-]*Aggregate \[[^\]]*Description#", plan[i])
+            below = next(node for node in plan[i + 1 :] if not re.match(r"[ :+-]*(Project|Filter)", node))
+            assert grouped or "Aggregate" in below

@@ -161,6 +161,16 @@ def note_test(terms: DataFrame, whole_words: bool = False) -> Callable[[Column],
     return is_note
 
 
+def _note_test_once(is_note: Callable[[Column], Column], lines: str) -> Callable[[Column], Column]:
+    """The same test for grouped descriptions, which have their number of lines in the column `lines`.
+
+    The test searches for every term, so it must run once for each description.
+    Spark drops a grouping that nothing needs below a minimum, and would then
+    test every line; a test that reads the count needs the grouping.
+    """
+    return lambda description: F.when(F.col(lines) > 0, is_note(description))
+
+
 def classify_descriptions(lines: DataFrame, terms: DataFrame, whole_words: bool = False) -> DataFrame:
     """Add is_problem (see `note_test`)."""
     return lines.withColumn("is_problem", note_test(terms, whole_words)(F.col("Description")))
@@ -195,7 +205,7 @@ def stock_code_catalogue(lines: DataFrame, terms: DataFrame, whole_words: bool =
     d = F.col("Description")
     named = lines.filter(F.col("StockCode").isNotNull() & d.isNotNull() & ~all_ascii_digits(d))
     spellings = named.groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("lines"))
-    noted = spellings.withColumn("is_problem", note_test(terms, whole_words)(d))
+    noted = spellings.withColumn("is_problem", _note_test_once(note_test(terms, whole_words), "lines")(d))
     chosen = description_catalogue(noted, F.col("is_problem"))
     return noted.join(chosen, F.col("StockCode") == F.col("_catalogue_code")).select(
         "StockCode", "Description", "lines", "is_problem", (d == F.col("_catalogue_description")).alias("is_chosen")
@@ -377,7 +387,8 @@ def _spellings(typed: DataFrame, terms: DataFrame, whole_words: bool) -> DataFra
     reads 'came coded as'; _refill what the description fill puts there then.
     """
     is_note = note_test(terms, whole_words)
-    pairs = _with_notes(typed.select("StockCode", "Description").distinct(), is_note)
+    counted = typed.groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("_lines"))
+    pairs = _with_notes(counted, _note_test_once(is_note, "_lines"))
     catalogue = description_catalogue(pairs, F.col("_is_problem"))
     refills = peer_donors(_description_donors(pairs, catalogue), "StockCode", ["Description"])
     entries = catalogue.join(refills, F.col("_catalogue_code") == F.col("StockCode"), "left").drop("StockCode")
