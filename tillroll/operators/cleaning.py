@@ -36,6 +36,9 @@ from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any
 from tillroll.functions.times import utc_timestamp
 from tillroll.schema import TYPED_LINES
 
+# Parts into which the undated lines are dealt before they meet the undated invoices.
+UNDATED_PARTS = 64
+
 TYPED_COLUMNS = [f.name for f in TYPED_LINES.fields]
 FLAGGED_COLUMNS = TYPED_COLUMNS + ["isSpecialCode"]
 CLEAN_COLUMNS = FLAGGED_COLUMNS + ["IsCorrection"]
@@ -87,6 +90,11 @@ def peer_donors(source: DataFrame, key: str, targets: list[str]) -> DataFrame:
     )
 
 
+def _dealt(lines: DataFrame, parts: int) -> Column:
+    """A number from 0 to `parts` - 1 that depends on the whole line."""
+    return F.pmod(F.xxhash64(*lines.columns), F.lit(parts)).cast("int")
+
+
 def fill_with_donors(lines: DataFrame, key: str, donors: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Fill NULL target columns from a donor table keyed by `key` (see `peer_donors`), else the default."""
     filled = lines.join(donors, on=key, how="left")
@@ -259,18 +267,27 @@ def fill_invoice_no(lines: DataFrame, lookup_from: DataFrame | None = None) -> D
     CustomerID): a line with k entries appears k times, keeping its own number
     when it has one. A line without entries appears once, with its own number or
     the unknown-invoice sentinel.
+
+    All undated lines share one time, so each of a customer's meets each of its
+    undated invoices. They are dealt to several parts, and every part has all
+    undated invoices.
     """
-    lookup = invoice_lookup(lines if lookup_from is None else lookup_from)
-    joined = lines.join(
+    unknown = utc_timestamp(UNKNOWN_TIME)
+    parts = F.when(F.col("_lookup_date") == unknown, F.sequence(F.lit(0), F.lit(UNDATED_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    lookup = invoice_lookup(lines if lookup_from is None else lookup_from).withColumn("_part", F.explode(parts))
+    part = F.when(F.col("InvoiceDate") == unknown, _dealt(lines, UNDATED_PARTS)).otherwise(F.lit(0))
+    joined = lines.withColumn("_line_part", part).join(
         lookup,
-        (lines["InvoiceDate"] == lookup["_lookup_date"]) & (lines["CustomerID"] == lookup["_lookup_customer"]),
+        (F.col("InvoiceDate") == F.col("_lookup_date"))
+        & (F.col("CustomerID") == F.col("_lookup_customer"))
+        & (F.col("_line_part") == F.col("_part")),
         "left",
     )
     return joined.select(
         *[
             F.coalesce(F.col("InvoiceNo"), F.col("_lookup_invoice"), F.lit(UNKNOWN_INVOICE)).alias(c)
             if c == "InvoiceNo"
-            else lines[c]
+            else F.col(c)
             for c in lines.columns
         ]
     )
