@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests import rows as R
 from tillroll.functions.text import whole_word_pattern
 from tillroll.operators import cleaning
@@ -67,3 +70,40 @@ def test_each_description_is_searched_for_terms_once(spark, tmp_path):
             grouped = re.match(r"[ :+-]*Aggregate \[[^\]]*Description#", plan[i])
             below = next(node for node in plan[i + 1 :] if not re.match(r"[ :+-]*(Project|Filter)", node))
             assert grouped or "Aggregate" in below
+
+
+@pytest.fixture
+def joins_by_key(spark):
+    """No broadcasts and no merged partitions, as with large tables."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _largest_share(df):
+    # The largest row keeps Spark from leaving out columns, and with them the join.
+    parts = df.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("*")))
+    sizes = [r["rows"] for r in parts.collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_lines_that_lack_nothing_do_not_gather_at_a_frequent_key(spark, joins_by_key):
+    lines = [_line(str(i), "TIN", no=str(i)) for i in range(800)] + [_line("A", "TIN", no="800", country=None)]
+    filled = cleaning.fill_country(cleaning.cast_types(R.raw(spark, lines)))
+    assert {r.Country for r in filled.select("Country").distinct().collect()} == {"France"}
+    assert _largest_share(filled) < 0.5
+    unnumbered = [_line("B", "TIN", no=None)]
+    numbered = cleaning.fill_invoice_no_without_fanout(cleaning.cast_types(R.raw(spark, lines + unnumbered)))
+    assert [r.InvoiceNo for r in numbered.filter("StockCode = 'B'").collect()] == ["0"]
+    assert _largest_share(numbered) < 0.5
+
+
+def test_undated_lines_meet_the_undated_invoices_in_many_tasks(spark, joins_by_key):
+    lines = [_line(str(i), "TIN", no=str(i % 20), time="2227-01-01 00:00:00") for i in range(400)]
+    repeated = cleaning.fill_invoice_no(cleaning.cast_types(R.raw(spark, lines)))
+    assert repeated.count() == 400 * 20
+    assert _largest_share(repeated) < 0.5

@@ -11,12 +11,15 @@ non-NULL value among lines with the same non-NULL key, else a sentinel. The
 donor values come from a partial (map-side combined) aggregation keyed by the
 fill key, joined back to the lines; a NULL key matches no donor. Keys can be
 hot (all anonymous lines share customer -1), so no window is ever placed on a
-fill key: adaptive execution splits skewed join partitions instead.
+fill key, and only lines that lack a value gather at their key: the others are
+dealt evenly to all tasks (see `_with_donors`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +39,8 @@ from tillroll.functions.text import all_ascii_digits, ascii_digits, contains_any
 from tillroll.functions.times import utc_timestamp
 from tillroll.schema import TYPED_LINES
 
+# Numbers by which lines of one key are dealt to different tasks.
+PLACES = 1024
 # Parts into which the undated lines are dealt before they meet the undated invoices.
 UNDATED_PARTS = 64
 
@@ -95,9 +100,22 @@ def _dealt(lines: DataFrame, parts: int) -> Column:
     return F.pmod(F.xxhash64(*lines.columns), F.lit(parts)).cast("int")
 
 
+def _with_donors(lines: DataFrame, keys: list[str], donors: DataFrame, needed: Column) -> DataFrame:
+    """All lines, those for which `needed` holds beside the donor of their keys.
+
+    Donors are at place 0. Other lines get some place from 1 on, so they match
+    nothing and do not gather in one task, however many share a key.
+    """
+    place = F.when(needed, F.lit(0)).otherwise(_dealt(lines, PLACES) + 1)
+    # Exploded, as Spark would drop a constant from the join's keys.
+    placed = donors.withColumn("_place", F.explode(F.array(F.lit(0))))
+    return lines.withColumn("_place", place).join(placed, [*keys, "_place"], "left").drop("_place")
+
+
 def fill_with_donors(lines: DataFrame, key: str, donors: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Fill NULL target columns from a donor table keyed by `key` (see `peer_donors`), else the default."""
-    filled = lines.join(donors, on=key, how="left")
+    lacking = reduce(or_, [F.col(c).isNull() for c in defaults])
+    filled = _with_donors(lines, [key], donors, lacking)
     return filled.select(
         *[
             F.coalesce(F.col(c), F.col(f"_donor_{c}"), defaults[c]).alias(c) if c in defaults else F.col(c)
@@ -297,19 +315,15 @@ def fill_invoice_no_without_fanout(lines: DataFrame, lookup_from: DataFrame | No
     """Fill InvoiceNo with the smallest invoice number whose lookup pair equals the line's; rows are never repeated."""
     lookup = (
         invoice_lookup(lines if lookup_from is None else lookup_from)
-        .groupBy("_lookup_date", "_lookup_customer")
+        .groupBy(F.col("_lookup_date").alias("InvoiceDate"), F.col("_lookup_customer").alias("CustomerID"))
         .agg(F.min("_lookup_invoice").alias("_lookup_invoice"))
     )
-    joined = lines.join(
-        lookup,
-        (lines["InvoiceDate"] == lookup["_lookup_date"]) & (lines["CustomerID"] == lookup["_lookup_customer"]),
-        "left",
-    )
+    joined = _with_donors(lines, ["InvoiceDate", "CustomerID"], lookup, F.col("InvoiceNo").isNull())
     return joined.select(
         *[
             F.coalesce(F.col("InvoiceNo"), F.col("_lookup_invoice"), F.lit(UNKNOWN_INVOICE)).alias(c)
             if c == "InvoiceNo"
-            else lines[c]
+            else F.col(c)
             for c in lines.columns
         ]
     )
