@@ -60,6 +60,14 @@ def test_itemsets_match_brute_force(spark, folder_small):
         assert rule["confidence"] >= 0.2
 
 
+def test_itemsets_of_many_codes_always_bought_together(spark):
+    # Made-up codes: 40 of them have 2 ** 40 - 1 frequent sets, of which only the small ones are wanted.
+    lines = [(str(i), f"C{c:02}", False) for i in range(3) for c in range(40)]
+    staged = spark.createDataFrame(lines, "InvoiceNo string, StockCode string, IsCorrection boolean")
+    sizes = Counter(r["size"] for r in analytics.frequent_itemsets(staged).collect())
+    assert sizes == {1: 40, 2: 780, 3: 9880}
+
+
 def test_kmeans_separates_clear_groups(spark):
     # Invented customers in two clearly separated groups: recent frequent big spenders and lapsed small ones.
     table = spark.createDataFrame(
