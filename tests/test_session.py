@@ -20,3 +20,11 @@ def test_one_task_takes_a_part_of_many_files(spark, tmp_path):
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     prepare(session)
     assert session.read.parquet(f"{tmp_path}/lines").rdd.getNumPartitions() >= 4
+
+
+def test_stated_sizes_stay(spark):
+    session = plain_session(spark)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+    prepare(session)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
