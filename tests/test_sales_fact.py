@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import rows as R
 from tillroll.operators import quality, returns
@@ -37,3 +38,20 @@ def test_rows_are_repeated_as_often_as_counted_and_in_many_tasks(spark):
     tasks = repeated.rdd.mapPartitions(lambda part: [Counter(r["name"] for r in part)]).collect()
     assert sum(tasks, Counter()) == times
     assert sum(1 for t in tasks if t["c"]) > 1
+
+
+def test_pairs_of_one_item_are_made_by_many_tasks(spark):
+    sale = {"CustomerID": 7, "StockCode": "A", "Quantity": 1, "UnitPrice": 2.0, "Country": "France"}
+    lines = [sale | {"InvoiceNo": str(i)} for i in range(200)] + [sale | {"InvoiceNo": f"C{i}", "Quantity": -1} for i in range(20)]
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = returns.match_returns(returns.stg_invoices(R.cleaned(spark, lines).repartition(1)))
+        made = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert sum(made) == 4_000
+    assert max(made) < 2_400

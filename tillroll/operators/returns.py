@@ -75,6 +75,8 @@ FACT_COLUMNS = [
 
 # How many copies of a row one task makes before it takes the next piece.
 REPEATS_AT_ONCE = 10_000
+# Parts into which the sales are dealt before they meet the returns, which are few and go to every part.
+SALE_PARTS = 16
 
 
 def stg_invoices(cleaned: DataFrame) -> DataFrame:
@@ -123,6 +125,8 @@ def match_returns(staged: DataFrame) -> DataFrame:
 
     Amounts compare exactly as doubles and NULLs never match. A left join and an
     anti join, unlike one full outer join, can be split where a key is frequent.
+    Many sales and returns of one key make far more pairs than lines, so its
+    sales are dealt to several tasks.
     """
     sales, returns = _sides(staged)
     cond = (
@@ -131,7 +135,9 @@ def match_returns(staged: DataFrame) -> DataFrame:
         & (F.col("s_Country") == F.col("r_Country"))
         & (F.col("s_SalesAmount") == F.abs(F.col("r_SalesAmount")))
     )
-    with_returns = sales.join(returns, cond, "left")
+    dealt = sales.withColumn("s_part", F.pmod(F.xxhash64(*sales.columns), F.lit(SALE_PARTS)))
+    everywhere = returns.withColumn("r_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALE_PARTS - 1).cast("long"))))
+    with_returns = dealt.join(everywhere, cond & (F.col("s_part") == F.col("r_part")), "left")
     lone_returns = returns.join(sales, cond, "left_anti")
     joined = with_returns.unionByName(lone_returns, allowMissingColumns=True)
     paired = F.col("s_present").isNotNull() & F.col("r_present").isNotNull()
