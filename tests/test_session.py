@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillroll.session import SIZE_SETTINGS, prepare
 
 
@@ -13,6 +15,17 @@ def plain_session(spark):
     return session
 
 
+def test_well_packed_lines_are_not_sent_through_the_driver(spark, tmp_path):
+    # 4 MB as a file, but far more as rows.
+    spark.range(1_000_000).withColumn("Country", F.lit("United Kingdom" * 4)).write.parquet(f"{tmp_path}/lines")
+    session = plain_session(spark)
+    prepare(session)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = session.read.parquet(f"{tmp_path}/lines")
+    plan = session._jvm.PythonSQLUtils.explainString(lines.alias("a").join(lines.alias("b"), "id")._jdf.queryExecution(), "simple")
+    assert "Broadcast" not in plan
+
+
 def test_one_task_takes_a_part_of_many_files(spark, tmp_path):
     spark.range(0, 1_000_000, 1, 16).write.parquet(f"{tmp_path}/lines")
     session = plain_session(spark)
